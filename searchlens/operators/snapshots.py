@@ -38,7 +38,7 @@ def newest_snapshot(stats: DataFrame, *keys: str) -> DataFrame:
 
 def with_time_keys(time_stats: DataFrame) -> DataFrame:
     """time_stats with ``date`` read from 'yyyy-MM-dd' text into a date."""
-    return time_stats.withColumn("date", F.try_to_date(F.col("date"), F.lit("yyyy-MM-dd")))
+    return time_stats.withColumn("date", F.try_to_date(F.col("date"), "yyyy-MM-dd"))
 
 
 def newest_time_snapshot(time_stats: DataFrame) -> DataFrame:

@@ -27,3 +27,8 @@ def write_quarantine(rejected: DataFrame, folder: str) -> None:
 def append_report(report: DataFrame, folder: str) -> None:
     """Append report rows to the report log, partitioned by report_type."""
     report.write.mode("append").partitionBy("report_type").parquet(folder)
+
+
+def preview(frame: DataFrame, rows: int = 10) -> None:
+    """Console sink: print the first ``rows`` rows untruncated."""
+    frame.show(rows, truncate=False)
