@@ -22,31 +22,36 @@ _PARSE_SCHEMA = StructType(list(EVENT_SCHEMA.fields) + [StructField(_MALFORMED,
 _JSON_SPACE = " \t\r\n"
 
 
-def _decode_columns(value: Column) -> tuple[Column, Column]:
-    """(parsed struct, decodable flag) for a binary message value."""
+def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add the four event fields and a ``decodable`` flag to each message row.
+
+    The JSON text is parsed once into a staging column; the checks read that
+    column, so the parser runs once per message.
+    """
+    value = F.col(value_col)
     text = value.cast("string")
-    parsed = F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED})
-    body = F.trim(text, F.lit(_JSON_SPACE))
+    staged = messages.withColumns(
+        {
+            "_event": F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED}),
+            "_body": F.trim(text, F.lit(_JSON_SPACE)),
+        }
+    )
+    event = F.col("_event")
+    body = F.col("_body")
     decodable = (
         value.isNotNull()
         & F.is_valid_utf8(value)
         & body.startswith("{")
         & body.endswith("}")
-        & parsed.isNotNull()
-        & parsed.getField(_MALFORMED).isNull()
+        & event.isNotNull()
+        & event.getField(_MALFORMED).isNull()
         # Exactly one value: "{..}{..}" or "{..}, {..}" is not one array element.
-        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+        & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
     )
-    return parsed, F.coalesce(decodable, F.lit(False))
-
-
-def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the four event fields and a ``decodable`` flag to each message row."""
-    parsed, decodable = _decode_columns(F.col(value_col))
-    staged = messages.withColumns({"_event": parsed, "decodable": decodable})
-    return staged.withColumns(
-        {name: F.when(F.col("decodable"), F.col("_event").getField(name)) for name in MESSAGE_FIELDS}
-    ).drop("_event")
+    flagged = staged.withColumn("decodable", F.coalesce(decodable, F.lit(False)))
+    return flagged.withColumns(
+        {name: F.when(F.col("decodable"), event.getField(name)) for name in MESSAGE_FIELDS}
+    ).drop("_event", "_body")
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

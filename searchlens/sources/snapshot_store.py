@@ -25,7 +25,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 _SUCCESS = "_SUCCESS"
 
@@ -55,7 +55,12 @@ class SnapshotStore:
     spark: SparkSession
     root: str
     table: str
-    schema: StructType  # row schema without batch_id
+    table_schema: StructType  # schema as read, batch_id included
+
+    @property
+    def schema(self) -> StructType:
+        """Schema of the stored files: batch_id lives in the folder name."""
+        return StructType([f for f in self.table_schema.fields if f.name != "batch_id"])
 
     @property
     def path(self) -> str:
@@ -97,7 +102,7 @@ class SnapshotStore:
         return True
 
     def _read(self, paths: list[str]) -> DataFrame:
-        full = StructType(list(self.schema.fields) + [StructField("batch_id", LongType())])
+        full = self.table_schema
         if not paths:
             return self.spark.createDataFrame([], full)
         frame = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
