@@ -17,6 +17,7 @@ from searchlens.operators import counts, reports
 from searchlens.operators.messages import decode_messages, valid_events
 from searchlens.plans.message_jobs import (
     DECODED_MESSAGES_SQL,
+    EVENT_TIME_SQL,
     REGION_COUNTS_SQL,
     SEARCH_COUNTS_SQL,
     TIME_COUNTS_SQL,
@@ -104,6 +105,13 @@ def stream_event_time_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read_newest().select("event_hour", "count")
 
 
+STREAM_EVENT_TIME_COUNTS_SQL = DECODED_MESSAGES_SQL + f"""
+, timed AS (SELECT {EVENT_TIME_SQL} AS event_ts FROM valid)
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', event_ts))) AS event_hour, count(*) AS count
+FROM timed GROUP BY 1
+"""
+
+
 def search_analytics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole streaming job, drained, summarised from its three stores."""
     root = job_folder(spark, "search_analytics_stream")

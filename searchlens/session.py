@@ -31,12 +31,16 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     It is ``spark.checkpoint.dir`` of the session (or the folder given to
-    ``SparkContext.setCheckpointDir``): a location every executor reaches.
+    ``SparkContext.setCheckpointDir``), a location every executor reaches.
+    When neither is set, a folder under the SQL warehouse (shared storage
+    as well) becomes the session's checkpoint folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running a job that writes")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/searchlens-checkpoints")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
