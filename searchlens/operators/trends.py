@@ -8,6 +8,8 @@ so the broadcast is bounded by construction.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,22 @@ def _as_of_column(as_of: str | Column | None) -> Column:
     return utc_instant(as_of) if isinstance(as_of, str) else as_of
 
 
+def day_window(as_of: str, days: int = 7) -> tuple[datetime.datetime, datetime.datetime]:
+    """UTC instants bounding the ``days`` calendar days that end on the date of ``as_of``.
+
+    Returned as plain values so that a filter on a raw time column becomes a
+    literal range the Parquet scan can use to skip row groups.
+    """
+    moment = datetime.datetime.fromisoformat(as_of).replace(tzinfo=datetime.timezone.utc)
+    end = datetime.datetime.combine(moment.date(), datetime.time(), datetime.timezone.utc) + datetime.timedelta(days=1)
+    return end - datetime.timedelta(days=days), end
+
+
+def in_time_range(events: DataFrame, time: str, start: datetime.datetime, end: datetime.datetime) -> DataFrame:
+    """Rows whose ``time`` lies in [start, end)."""
+    return events.where((F.col(time) >= F.lit(start)) & (F.col(time) < F.lit(end)))
+
+
 def hourly_totals(series: DataFrame) -> DataFrame:
     """Counts summed per hour of day over all dates; absent hours have no row."""
     return series.groupBy("hour").agg(F.sum("count").cast("long").alias("count"))

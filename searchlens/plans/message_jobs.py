@@ -236,9 +236,14 @@ FROM hours LEFT JOIN by_hour USING (hour)
 
 
 def daily_trend_from_messages(spark: SparkSession, base_dir: str, as_of: str = trends.DEFAULT_AS_OF) -> DataFrame:
-    """Seven days of valid events by arrival date ending on ``as_of``, zero-filled and labelled."""
-    series = counts.time_counts(_events(spark, base_dir), "ingest_ts")
-    return trends.daily_trend(series, as_of)
+    """Seven days of valid events by arrival date ending on ``as_of``, zero-filled and labelled.
+
+    The seven-day range is applied to ``ingest_ts`` first, so the scan
+    skips row groups outside it.
+    """
+    start, end = trends.day_window(as_of, 7)
+    recent = trends.in_time_range(_events(spark, base_dir), "ingest_ts", start, end)
+    return trends.daily_trend(counts.time_counts(recent, "ingest_ts"), as_of)
 
 
 def daily_trend_sql(counts_relation: str, as_of: str = trends.DEFAULT_AS_OF) -> str:
