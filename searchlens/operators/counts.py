@@ -3,6 +3,12 @@
 Each is one hash aggregation with a map-side partial step, so a hot term
 collapses to one row per input partition before the shuffle; no salting
 is needed. They serve static tables and streams alike.
+
+Validity is counted, not filtered: each group counts the rows whose term
+is present (``count(search)``) and groups left at zero are dropped after
+the aggregation. That equals filtering first, but a filter on a decoded
+field would be pushed below the decoding projection and make Spark parse
+every message twice; this way each message is decoded once.
 """
 
 from __future__ import annotations
@@ -11,27 +17,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import trim_space
-from searchlens.functions.time import date_utc, hour_start_utc
-from searchlens.operators.messages import valid_searches, with_event_time, with_time_bucket
+from searchlens.functions.time import date_utc, hour_start_utc, parse_event_time
+from searchlens.operators.messages import with_time_bucket
+
+
+def valid_count(term: Column | None = None) -> Column:
+    """Number of rows in a group whose term (``search`` by default) is present."""
+    return F.count(F.col("search") if term is None else term).alias("count")
+
+
+def counted(aggregated: DataFrame) -> DataFrame:
+    """Drop groups that hold no valid event (their ``count`` is 0)."""
+    return aggregated.where(F.col("count") > 0)
 
 
 def search_counts(events: DataFrame) -> DataFrame:
     """Valid events per exact term (nothing is normalised)."""
-    return valid_searches(events).groupBy("search").agg(F.count(F.lit(1)).alias("count"))
+    return counted(events.groupBy("search").agg(valid_count()))
 
 
 def region_counts(events: DataFrame) -> DataFrame:
     """Valid events per region; a null region is a group of its own."""
-    return valid_searches(events).groupBy("region").agg(F.count(F.lit(1)).alias("count"))
+    return counted(events.groupBy("region").agg(valid_count()))
 
 
 def time_counts(events: DataFrame, time: Column | str | None = None) -> DataFrame:
     """Valid events per UTC (date, hour) bucket of ``time`` (processing clock by default)."""
-    return (
-        with_time_bucket(valid_searches(events), time)
-        .groupBy("date", "hour")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    return counted(with_time_bucket(events, time).groupBy("date", "hour").agg(valid_count()))
 
 
 def clean_terms(events: DataFrame) -> DataFrame:
@@ -41,18 +53,18 @@ def clean_terms(events: DataFrame) -> DataFrame:
 
 def clean_term_counts(events: DataFrame) -> DataFrame:
     """Counts per trimmed term over valid events whose trimmed term is not blank."""
-    return search_counts(clean_terms(valid_searches(events)))
+    trimmed = events.select(trim_space(F.col("search")).alias("search"))
+    nonblank = F.when(F.col("search") != "", F.col("search"))
+    return counted(trimmed.groupBy("search").agg(valid_count(nonblank)))
 
 
 def event_hour_counts(events: DataFrame) -> DataFrame:
     """Valid events per UTC hour of their own event time; unparsable times form a null hour."""
-    timed = with_event_time(valid_searches(events))
-    return timed.groupBy(hour_start_utc(F.col("event_ts")).alias("event_hour")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    event_hour = hour_start_utc(parse_event_time(F.col("timestamp"))).alias("event_hour")
+    return counted(events.groupBy(event_hour).agg(valid_count()))
 
 
 def event_date_counts(events: DataFrame) -> DataFrame:
     """Valid events per UTC date of their own event time; unparsable times form a null date."""
-    timed = with_event_time(valid_searches(events))
-    return timed.groupBy(date_utc(F.col("event_ts")).alias("event_date")).agg(F.count(F.lit(1)).alias("count"))
+    event_date = date_utc(parse_event_time(F.col("timestamp"))).alias("event_date")
+    return counted(events.groupBy(event_date).agg(valid_count()))

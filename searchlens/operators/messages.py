@@ -45,8 +45,15 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
         & body.endswith("}")
         & event.isNotNull()
         & event.getField(_MALFORMED).isNull()
-        # Exactly one value: "{..}{..}" or "{..}, {..}" is not one array element.
-        & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+        # Exactly one value: the parser stops after the first object, so
+        # "{..}{..}" or "{..}, {..}" must be caught. When the text's first
+        # '}' is its last character, the object closes there and nothing
+        # follows; only other texts pay for the second parse, which counts
+        # the values as elements of an array.
+        & (
+            (F.locate("}", body) == F.length(body))
+            | (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+        )
     )
     flagged = staged.withColumn("decodable", F.coalesce(decodable, F.lit(False)))
     return flagged.withColumns(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.time import date_utc
-from searchlens.operators.messages import valid_searches
+from searchlens.operators.counts import counted, search_counts, valid_count
 
 # HyperLogLog++ relative standard deviation: 1 %, so a 5 % error is five
 # standard deviations away. Registers merge by maximum, so the estimate does
@@ -15,12 +15,15 @@ DISTINCT_RSD = 0.01
 
 
 def approx_distinct_terms_per_day(events: DataFrame, time: str = "ingest_ts") -> DataFrame:
-    """Estimated distinct exact terms per UTC date of ``time``."""
-    return (
-        valid_searches(events)
-        .groupBy(date_utc(F.col(time)).alias("date"))
-        .agg(F.approx_count_distinct("search", rsd=DISTINCT_RSD).cast("double").alias("approx_terms"))
+    """Estimated distinct exact terms per UTC date of ``time``, for dates with a valid event.
+
+    The sketch skips null terms, so invalid events add nothing to it.
+    """
+    per_day = events.groupBy(date_utc(F.col(time)).alias("date")).agg(
+        F.approx_count_distinct("search", rsd=DISTINCT_RSD).cast("double").alias("approx_terms"),
+        valid_count(),
     )
+    return counted(per_day).select("date", "approx_terms")
 
 
 def heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
@@ -28,12 +31,12 @@ def heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts come from one hash aggregation whose map-side step folds each hot
     term to a row per partition, so they are exact at the cost of one
-    shuffle of per-partition distinct terms. The total is a one-row
-    aggregate evaluated once as a scalar subquery.
+    shuffle of per-partition distinct terms. The total is the sum of those
+    counts, a one-row scalar subquery over the same aggregation, so the
+    messages are read and decoded once.
     """
-    valid = valid_searches(events)
-    counts = valid.groupBy("search").agg(F.count(F.lit(1)).alias("approx_count"))
-    total = valid.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("approx_count") >= total * F.lit(share)).select(
-        "search", F.col("approx_count").cast("long")
+    term_counts = search_counts(events)
+    total = term_counts.agg(F.sum("count")).scalar()
+    return term_counts.where(F.col("count") >= total * F.lit(share)).select(
+        "search", F.col("count").cast("long").alias("approx_count")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from searchlens.operators import counts, reports
-from searchlens.operators.messages import decode_messages, valid_events
+from searchlens.operators.messages import decode_messages
 from searchlens.plans.message_jobs import (
     DECODED_MESSAGES_SQL,
     EVENT_TIME_SQL,
@@ -46,7 +46,7 @@ EVENT_HOUR_SCHEMA = StructType(
 
 def _stream_events(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_message_stream(spark, table_path(base_dir, "search_messages"))
-    return valid_events(raw, keep=("ingest_ts",))
+    return decode_messages(raw, keep=("ingest_ts",))
 
 
 def _run(*queries) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from searchlens.operators import counts
-from searchlens.operators.messages import valid_events
+from searchlens.operators.messages import decode_messages
 from searchlens.schemas import REGION_STATS_SCHEMA, SEARCH_STATS_SCHEMA, TIME_STATS_SCHEMA
 from searchlens.sources.snapshot_store import SnapshotStore
 from searchlens.streaming.snapshots import date_as_text, start_snapshot_query
@@ -77,13 +77,15 @@ def start_pipeline(
     trigger: dict | None = None,
     time: Column | str | None = None,
 ) -> list[StreamingQuery]:
-    """Decode the message stream once and fan it out to the three snapshot queries.
+    """Decode the message stream and fan it out to the three snapshot queries.
+
+    Each count keeps only valid events itself (see :mod:`searchlens.operators.counts`).
 
     Each query keeps its own checkpoint folder under ``checkpoint`` and its
     own batch ids. Wait on them with
     :func:`searchlens.streaming.snapshots.await_queries`.
     """
-    events = valid_events(raw, keep=("ingest_ts",))
+    events = decode_messages(raw, keep=("ingest_ts",))
     return [
         start_search_query(events, stores, checkpoint, trigger),
         start_region_query(events, stores, checkpoint, trigger),
