@@ -112,7 +112,7 @@ def test_event_time_does_not_depend_on_session_zone(spark):
 
 
 def _python_decode(value):
-    """Brute-force reference decoder written with the standard library."""
+    """Brute-force decoder written with the standard library."""
     if value is None:
         return (None,) * 4
     try:
