@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.time import parse_iso_instant
 from searchlens.operators import rankings, reports, snapshots, trends
 from searchlens.plans.message_jobs import daily_trend_sql, leaderboard_sql
+from searchlens.schemas import REPORT_SCHEMA
 from searchlens.session import job_folder
 from searchlens.sources.tables import read_stats
 from searchlens.sources.topics import append_report, preview
@@ -500,11 +501,11 @@ def batch_report(spark: SparkSession, base_dir: str, report_log: str | None = No
     """
     search_snap = _search_snap(spark, base_dir)
     region_snap = _region_snap(spark, base_dir)
-    run_at = datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0)
+    run_at = datetime.datetime.now(datetime.timezone.utc)
     report = reports.batch_report(search_snap, region_snap, generated_at=F.lit(run_at))
     folder = report_log or f"{job_folder(spark, 'batch_report')}/reports"
     append_report(report, folder)
-    written = spark.read.parquet(folder).where(F.col("generated_at") == F.lit(run_at))
+    written = spark.read.schema(REPORT_SCHEMA).parquet(folder).where(F.col("generated_at") == F.lit(run_at))
     for kind in reports.REPORT_TYPES.values():
         preview(written.where(F.col("report_type") == kind).orderBy(F.col("total_count").desc()), 10)
     return written.select("search", "region", "total_count", "report_type", "generated_at")
