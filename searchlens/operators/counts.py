@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchlens.functions.labels import share_pct
 from searchlens.functions.text import trim_space
 from searchlens.functions.time import date_utc, hour_start_utc, parse_event_time
 from searchlens.operators.messages import with_time_bucket
@@ -68,3 +69,37 @@ def event_date_counts(events: DataFrame) -> DataFrame:
     """Valid events per UTC date of their own event time; unparsable times form a null date."""
     event_date = date_utc(parse_event_time(F.col("timestamp"))).alias("event_date")
     return counted(events.groupBy(event_date).agg(valid_count()))
+
+
+def lateness_by_day(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per UTC arrival date: how late valid events reach the topic.
+
+    ``valid_events``: valid events that arrived that day; ``late_events``:
+    those sent more than ``late_after_seconds`` before their arrival;
+    ``ahead_events``: those stamped after their arrival (clock skew);
+    ``untimed_events``: those without a readable send time;
+    ``late_share_pct``: late events as a share of valid ones, half up to
+    one decimal; ``max_delay_seconds``: the largest arrival delay, whole
+    seconds rounded down. The figures size a watermark before a count is
+    moved to event time. One aggregation over the arrival date, so each
+    input partition sends one row per day.
+    """
+    sent = parse_event_time(F.col("timestamp"))
+    delay_us = F.unix_micros(F.col("ingest_ts")) - F.unix_micros(sent)
+    valid = F.col("search").isNotNull()
+    per_day = events.groupBy(date_utc(F.col("ingest_ts")).alias("date")).agg(
+        valid_count(),
+        F.count(F.when(valid & (delay_us > F.lit(late_after_seconds * 1_000_000)), 1)).alias("late_events"),
+        F.count(F.when(valid & (delay_us < 0), 1)).alias("ahead_events"),
+        F.count(F.when(valid & sent.isNull(), 1)).alias("untimed_events"),
+        F.max(F.when(valid, delay_us)).alias("_max_delay_us"),
+    )
+    return counted(per_day).select(
+        "date",
+        F.col("count").alias("valid_events"),
+        "late_events",
+        "ahead_events",
+        "untimed_events",
+        share_pct(F.col("late_events"), F.col("count")).alias("late_share_pct"),
+        F.floor(F.col("_max_delay_us") / F.lit(1_000_000)).cast("long").alias("max_delay_seconds"),
+    )

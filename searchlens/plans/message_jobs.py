@@ -295,3 +295,29 @@ HEAVY_HITTER_TERMS_SQL = DECODED_MESSAGES_SQL + """
 SELECT search, CAST(n AS BIGINT) AS approx_count FROM counted
 WHERE n >= 0.01 * (SELECT count(*) FROM valid)
 """
+
+
+def late_message_share(spark: SparkSession, base_dir: str, late_after_seconds: int = 3600) -> DataFrame:
+    """Per arrival date: valid, late, ahead and untimed events, late share and largest delay."""
+    return counts.lateness_by_day(_events(spark, base_dir), late_after_seconds)
+
+
+LATE_MESSAGE_SHARE_SQL = DECODED_MESSAGES_SQL + f"""
+, timed AS (
+    SELECT CAST(timezone('UTC', ingest_ts) AS DATE) AS date,
+           epoch_us(ingest_ts) - epoch_us({EVENT_TIME_SQL}) AS delay_us,
+           {EVENT_TIME_SQL} IS NULL AS untimed
+    FROM valid
+), per_day AS (
+    SELECT date, count(*) AS n,
+           count(*) FILTER (WHERE delay_us > CAST(3600 AS BIGINT) * 1000000) AS late,
+           count(*) FILTER (WHERE delay_us < 0) AS ahead,
+           count(*) FILTER (WHERE untimed) AS untimed,
+           max(delay_us) AS max_delay_us
+    FROM timed GROUP BY date
+)
+SELECT date, n AS valid_events, late AS late_events, ahead AS ahead_events, untimed AS untimed_events,
+       CAST(CASE WHEN n > 0 THEN ((late * 2000 + n) // (2 * n)) / 10.0 ELSE 0 END AS DOUBLE) AS late_share_pct,
+       CAST(floor(max_delay_us / 1000000) AS BIGINT) AS max_delay_seconds
+FROM per_day
+"""

@@ -163,3 +163,45 @@ def test_processing_time_bucket_uses_the_clock(spark):
     now = datetime.datetime.now(UTC)
     assert row.date in (now.date(), (now - datetime.timedelta(hours=1)).date())
     assert 0 <= row.hour <= 23
+
+
+def test_single_object_check_with_inner_braces(spark):
+    # Made-up messages whose text holds '}' before its end.
+    values = [
+        b'{"search":"a}b","region":"x"}',
+        b'{"search":"c","region":{"k":"v"}}',
+        b'{"search":"d"}, {"search":"e"}',
+        b'{"search":"f"} {"search":"g"}',
+        b'{"search":"h","region":"y"}\n',
+    ]
+    rows = [("t", 0, i, datetime.datetime(2024, 1, 15, tzinfo=UTC), v) for i, v in enumerate(values)]
+    frame = spark.createDataFrame(rows, "topic string, partition int, offset bigint, ingest_ts timestamp, value binary")
+    decoded = {r.offset: (r.search, r.region) for r in messages.decode_messages(frame).collect()}
+    assert decoded == {0: ("a}b", "x"), 1: ("c", '{"k":"v"}'), 2: (None, None), 3: (None, None), 4: ("h", "y")}
+
+
+def test_lateness_by_day(spark):
+    # Made-up messages: on time, two days late, ahead of arrival, no readable time, invalid.
+    arrive = datetime.datetime(2024, 1, 15, 12, 0, 0, tzinfo=UTC)
+    sent = [
+        ("a", "2024-01-15 11:59:58"),
+        ("b", "2024-01-13 12:00:00"),
+        ("c", "2024-01-15T12:00:05Z"),
+        ("d", "n/a"),
+        (None, "2024-01-01 00:00:00"),
+    ]
+    values = [json.dumps({"search": s, "timestamp": t}).encode() for s, t in sent] + [b"junk"]
+    rows = [("t", 0, i, arrive, v) for i, v in enumerate(values)]
+    frame = spark.createDataFrame(rows, "topic string, partition int, offset bigint, ingest_ts timestamp, value binary")
+    row = counts.lateness_by_day(messages.decode_messages(frame, keep=("ingest_ts",))).collect()
+    assert len(row) == 1
+    got = row[0].asDict()
+    assert got == {
+        "date": datetime.date(2024, 1, 15),
+        "valid_events": 4,
+        "late_events": 1,
+        "ahead_events": 1,
+        "untimed_events": 1,
+        "late_share_pct": 25.0,
+        "max_delay_seconds": 2 * 86400,
+    }
