@@ -67,8 +67,16 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
 
 
 def valid_searches(events: DataFrame) -> DataFrame:
-    """Events whose search term is present; the stream's only validation."""
-    return events.where(F.col("search").isNotNull())
+    """Events whose search term is present; the stream's only validation.
+
+    A row is kept by exploding a one-element array when its term is present
+    and an empty array when it is not. A filter would keep the same rows,
+    but Catalyst moves a filter below the projection that decodes the
+    message, so each message would be parsed twice (once to filter, once to
+    output); a generator stays above the decoding.
+    """
+    present = F.when(F.col("search").isNotNull(), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    return events.select("*", F.explode(present).alias("_present")).drop("_present")
 
 
 def valid_events(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "ingest_ts")) -> DataFrame:

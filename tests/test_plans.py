@@ -53,10 +53,11 @@ def test_daily_trend_from_messages_pushes_the_window_to_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(ingest_ts" in scan.split("PushedFilters:")[1]
 
 
-def test_counts_decode_each_message_once(spark, sf001):
+def test_message_jobs_decode_each_message_once(spark, sf001):
     """No filter holds the JSON parser, so it runs once per message."""
     for job in (message_jobs.search_counts, message_jobs.region_counts, message_jobs.time_counts,
-                message_jobs.clean_term_counts, message_jobs.heavy_hitter_terms):
+                message_jobs.clean_term_counts, message_jobs.heavy_hitter_terms, message_jobs.valid_searches,
+                message_jobs.message_event_time, message_jobs.time_buckets, message_jobs.late_message_share):
         plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         filters = [line for line in plan.splitlines() if "Filter" in line]
         assert not any("from_json" in line for line in filters), job.__name__
