@@ -17,12 +17,30 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "searchlens", conf: dict | None = None) -> SparkSession:
-    """A session with the settings above plus ``conf``."""
+# Settings for streams with a large state (a real vocabulary): the RocksDB
+# state store keeps the running counts off the JVM heap, and changelog
+# checkpointing uploads only the keys a micro-batch changed. A checkpoint is
+# tied to the store it was started with, so choose before the first start.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(
+    master: str | None = None,
+    app_name: str = "searchlens",
+    conf: dict | None = None,
+    large_state: bool = False,
+) -> SparkSession:
+    """A session with the settings above plus ``conf``; ``large_state`` adds :data:`LARGE_STATE_CONF`."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(LARGE_STATE_CONF if large_state else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

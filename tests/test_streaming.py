@@ -175,3 +175,35 @@ def test_stream_result_does_not_depend_on_batch_boundaries(spark, sf0001, scratc
     want = _as_dict(counts.search_counts(messages.decode_messages(read_messages(spark, sf0001))), "search")
     assert _as_dict(stores.search.read_newest(), "search") == want
     assert stores.search.complete_versions() == list(range(parts))
+
+
+def test_large_state_store_resumes_after_a_restart(spark, sf0001, scratch_dir):
+    from searchlens.session import LARGE_STATE_CONF
+
+    previous = {key: spark.conf.get(key, None) for key in LARGE_STATE_CONF}
+    for key, value in LARGE_STATE_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        source = f"{scratch_dir}/topic"
+        files = _split_messages(sf0001, f"{scratch_dir}/all", 2)
+        os.makedirs(source)
+        os.link(files[0], f"{source}/part-000.parquet")
+        stores = PipelineStores(spark, f"{scratch_dir}/store")
+
+        def run():
+            raw = read_message_stream(spark, source, max_files_per_trigger=1)
+            events = messages.decode_messages(raw, keep=("ingest_ts",))
+            await_queries([start_search_query(events, stores, f"{scratch_dir}/checkpoint", DRAIN)])
+
+        run()
+        os.link(files[1], f"{source}/part-001.parquet")
+        run()
+        want = _as_dict(counts.search_counts(messages.decode_messages(read_messages(spark, sf0001))), "search")
+        assert stores.search.complete_versions() == [0, 1]
+        assert _as_dict(stores.search.read_newest(), "search") == want
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
