@@ -2,13 +2,9 @@
 
 Each is one hash aggregation with a map-side partial step, so a hot term
 collapses to one row per input partition before the shuffle; no salting
-is needed. They serve static tables and streams alike.
-
-Validity is counted, not filtered: each group counts the rows whose term
-is present (``count(search)``) and groups left at zero are dropped after
-the aggregation. That equals filtering first, but a filter on a decoded
-field would be pushed below the decoding projection and make Spark parse
-every message twice; this way each message is decoded once.
+is needed. They serve static tables and streams alike. Events whose term
+is null are dropped first (see :func:`searchlens.operators.messages.valid_searches`,
+which keeps the message decoding to one pass).
 """
 
 from __future__ import annotations
@@ -19,56 +15,49 @@ from pyspark.sql import functions as F
 from searchlens.functions.labels import share_pct
 from searchlens.functions.text import trim_space
 from searchlens.functions.time import date_utc, hour_start_utc, parse_event_time
-from searchlens.operators.messages import with_time_bucket
-
-
-def valid_count(term: Column | None = None) -> Column:
-    """Number of rows in a group whose term (``search`` by default) is present."""
-    return F.count(F.col("search") if term is None else term).alias("count")
+from searchlens.operators.messages import keep_where, valid_searches, with_time_bucket
 
 
-def counted(aggregated: DataFrame) -> DataFrame:
-    """Drop groups that hold no valid event (their ``count`` is 0)."""
-    return aggregated.where(F.col("count") > 0)
+def _count() -> Column:
+    return F.count(F.lit(1)).alias("count")
 
 
 def search_counts(events: DataFrame) -> DataFrame:
     """Valid events per exact term (nothing is normalised)."""
-    return counted(events.groupBy("search").agg(valid_count()))
+    return valid_searches(events).groupBy("search").agg(_count())
 
 
 def region_counts(events: DataFrame) -> DataFrame:
     """Valid events per region; a null region is a group of its own."""
-    return counted(events.groupBy("region").agg(valid_count()))
+    return valid_searches(events).groupBy("region").agg(_count())
 
 
 def time_counts(events: DataFrame, time: Column | str | None = None) -> DataFrame:
     """Valid events per UTC (date, hour) bucket of ``time`` (processing clock by default)."""
-    return counted(with_time_bucket(events, time).groupBy("date", "hour").agg(valid_count()))
+    return with_time_bucket(valid_searches(events), time).groupBy("date", "hour").agg(_count())
 
 
 def clean_terms(events: DataFrame) -> DataFrame:
     """Trim surrounding white space from terms and reject blank or null ones."""
-    return events.withColumn("search", trim_space(F.col("search"))).where(F.col("search") != "")
+    trimmed = events.withColumn("search", trim_space(F.col("search")))
+    return keep_where(trimmed, F.col("search") != "")
 
 
 def clean_term_counts(events: DataFrame) -> DataFrame:
     """Counts per trimmed term over valid events whose trimmed term is not blank."""
-    trimmed = events.select(trim_space(F.col("search")).alias("search"))
-    nonblank = F.when(F.col("search") != "", F.col("search"))
-    return counted(trimmed.groupBy("search").agg(valid_count(nonblank)))
+    return search_counts(clean_terms(valid_searches(events)))
 
 
 def event_hour_counts(events: DataFrame) -> DataFrame:
     """Valid events per UTC hour of their own event time; unparsable times form a null hour."""
     event_hour = hour_start_utc(parse_event_time(F.col("timestamp"))).alias("event_hour")
-    return counted(events.groupBy(event_hour).agg(valid_count()))
+    return valid_searches(events).groupBy(event_hour).agg(_count())
 
 
 def event_date_counts(events: DataFrame) -> DataFrame:
     """Valid events per UTC date of their own event time; unparsable times form a null date."""
     event_date = date_utc(parse_event_time(F.col("timestamp"))).alias("event_date")
-    return counted(events.groupBy(event_date).agg(valid_count()))
+    return valid_searches(events).groupBy(event_date).agg(_count())
 
 
 def lateness_by_day(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
@@ -86,20 +75,19 @@ def lateness_by_day(events: DataFrame, late_after_seconds: int = 3600) -> DataFr
     """
     sent = parse_event_time(F.col("timestamp"))
     delay_us = F.unix_micros(F.col("ingest_ts")) - F.unix_micros(sent)
-    valid = F.col("search").isNotNull()
-    per_day = events.groupBy(date_utc(F.col("ingest_ts")).alias("date")).agg(
-        valid_count(),
-        F.count(F.when(valid & (delay_us > F.lit(late_after_seconds * 1_000_000)), 1)).alias("late_events"),
-        F.count(F.when(valid & (delay_us < 0), 1)).alias("ahead_events"),
-        F.count(F.when(valid & sent.isNull(), 1)).alias("untimed_events"),
-        F.max(F.when(valid, delay_us)).alias("_max_delay_us"),
+    per_day = valid_searches(events).groupBy(date_utc(F.col("ingest_ts")).alias("date")).agg(
+        F.count(F.lit(1)).alias("valid_events"),
+        F.count(F.when(delay_us > F.lit(late_after_seconds * 1_000_000), 1)).alias("late_events"),
+        F.count(F.when(delay_us < 0, 1)).alias("ahead_events"),
+        F.count(F.when(sent.isNull(), 1)).alias("untimed_events"),
+        F.max(delay_us).alias("_max_delay_us"),
     )
-    return counted(per_day).select(
+    return per_day.select(
         "date",
-        F.col("count").alias("valid_events"),
+        "valid_events",
         "late_events",
         "ahead_events",
         "untimed_events",
-        share_pct(F.col("late_events"), F.col("count")).alias("late_share_pct"),
+        share_pct(F.col("late_events"), F.col("valid_events")).alias("late_share_pct"),
         F.floor(F.col("_max_delay_us") / F.lit(1_000_000)).cast("long").alias("max_delay_seconds"),
     )

@@ -66,17 +66,22 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     return with_decoded(messages).select(*keep, *MESSAGE_FIELDS)
 
 
-def valid_searches(events: DataFrame) -> DataFrame:
-    """Events whose search term is present; the stream's only validation.
-
-    A row is kept by exploding a one-element array when its term is present
-    and an empty array when it is not. A filter would keep the same rows,
-    but Catalyst moves a filter below the projection that decodes the
-    message, so each message would be parsed twice (once to filter, once to
-    output); a generator stays above the decoding.
+def keep_where(frame: DataFrame, condition: Column) -> DataFrame:
+    """Rows for which ``condition`` is true (null counts as false).
+
+    A row is kept by exploding a one-element array and dropped by exploding
+    an empty one. A filter would keep the same rows, but Catalyst moves a
+    filter below the projection that computes its columns, so an expensive
+    column such as a decoded message field would be computed twice (once to
+    filter, once to output); a generator stays where it is written.
     """
-    present = F.when(F.col("search").isNotNull(), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
-    return events.select("*", F.explode(present).alias("_present")).drop("_present")
+    present = F.when(condition, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    return frame.select("*", F.explode(present).alias("_kept")).drop("_kept")
+
+
+def valid_searches(events: DataFrame) -> DataFrame:
+    """Events whose search term is present; the stream's only validation."""
+    return keep_where(events, F.col("search").isNotNull())
 
 
 def valid_events(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "ingest_ts")) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.time import date_utc
-from searchlens.operators.counts import counted, search_counts, valid_count
+from searchlens.operators.counts import search_counts
+from searchlens.operators.messages import valid_searches
 
 # HyperLogLog++ relative standard deviation: 1 %, so a 5 % error is five
 # standard deviations away. Registers merge by maximum, so the estimate does
@@ -15,15 +16,10 @@ DISTINCT_RSD = 0.01
 
 
 def approx_distinct_terms_per_day(events: DataFrame, time: str = "ingest_ts") -> DataFrame:
-    """Estimated distinct exact terms per UTC date of ``time``, for dates with a valid event.
-
-    The sketch skips null terms, so invalid events add nothing to it.
-    """
-    per_day = events.groupBy(date_utc(F.col(time)).alias("date")).agg(
-        F.approx_count_distinct("search", rsd=DISTINCT_RSD).cast("double").alias("approx_terms"),
-        valid_count(),
+    """Estimated distinct exact terms per UTC date of ``time``, for dates with a valid event."""
+    return valid_searches(events).groupBy(date_utc(F.col(time)).alias("date")).agg(
+        F.approx_count_distinct("search", rsd=DISTINCT_RSD).cast("double").alias("approx_terms")
     )
-    return counted(per_day).select("date", "approx_terms")
 
 
 def heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
