@@ -77,15 +77,24 @@ class SnapshotStore:
                 return f"{version}/{attempt}"
         return None
 
-    def complete_versions(self) -> list[int]:
-        """Batch ids whose version is completely written, ascending."""
-        ids = []
-        for name in _list_dirs(self.spark, self.path):
-            if name.startswith("batch_id="):
-                batch_id = int(name.split("=", 1)[1])
-                if self._complete_attempt(batch_id) is not None:
-                    ids.append(batch_id)
-        return sorted(ids)
+    def _batch_ids(self) -> list[int]:
+        """Batch ids that have a version folder (complete or not), ascending; one listing."""
+        prefix = "batch_id="
+        return sorted(int(n[len(prefix):]) for n in _list_dirs(self.spark, self.path) if n.startswith(prefix))
+
+    def complete_versions(self, after: int | None = None) -> list[int]:
+        """Batch ids whose version is completely written, ascending; only those above ``after`` if given."""
+        ids = [b for b in self._batch_ids() if after is None or b > after]
+        return [b for b in ids if self._complete_attempt(b) is not None]
+
+    def newest_complete_version(self, upto: int | None = None) -> int | None:
+        """The largest completely written batch id (at most ``upto``), checked from the newest down."""
+        for batch_id in reversed(self._batch_ids()):
+            if upto is not None and batch_id > upto:
+                continue
+            if self._complete_attempt(batch_id) is not None:
+                return batch_id
+        return None
 
     def is_complete(self, batch_id: int) -> bool:
         return self._complete_attempt(batch_id) is not None
@@ -116,8 +125,8 @@ class SnapshotStore:
 
     def read_newest(self) -> DataFrame:
         """The newest complete version (no rows when the store is empty)."""
-        versions = self.complete_versions()
-        return self._read([self._complete_attempt(versions[-1])] if versions else [])
+        newest = self.newest_complete_version()
+        return self._read([self._complete_attempt(newest)] if newest is not None else [])
 
     def read_all(self) -> DataFrame:
         """Every complete version, one attempt each, with its batch_id column."""

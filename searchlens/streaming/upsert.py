@@ -57,12 +57,12 @@ class KeyedTable:
             self.bases.write_version(self._merged(upto=batch_id).drop("batch_id"), batch_id)
 
     def _merged(self, upto: int | None = None) -> DataFrame:
-        bases = [b for b in self.bases.complete_versions() if upto is None or b <= upto]
-        newest_base = bases[-1] if bases else -1
-        change_ids = [c for c in self.changes.complete_versions() if c > newest_base and (upto is None or c <= upto)]
+        base = self.bases.newest_complete_version(upto)
+        newest_base = -1 if base is None else base
+        change_ids = [c for c in self.changes.complete_versions(after=newest_base) if upto is None or c <= upto]
         parts = [self.changes.read_version(c) for c in change_ids]
-        if bases:
-            parts.insert(0, self.bases.read_version(newest_base))
+        if base is not None:
+            parts.insert(0, self.bases.read_version(base))
         if not parts:
             return self.changes.read_all()
         frame = parts[0]

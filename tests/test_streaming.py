@@ -49,6 +49,8 @@ def test_store_skips_complete_versions_and_ignores_partial_ones(spark, scratch_d
     second = stamp_snapshot(spark.createDataFrame([("a", 3)], "search string, count long"), 1, ("search",))
     assert store.write_version(second, 1)
     assert store.complete_versions() == [0, 1]
+    assert store.complete_versions(after=0) == [1]
+    assert store.newest_complete_version() == 1 and store.newest_complete_version(upto=0) == 0
     assert [(r.search, r["count"]) for r in store.read_version(0).collect()] == [("a", 1)]
     assert store.read_all().count() == 2
 
