@@ -18,6 +18,7 @@ from searchlens.schemas import EVENT_SCHEMA, MESSAGE_FIELDS
 
 _MALFORMED = "_malformed"
 _PARSE_SCHEMA = StructType(list(EVENT_SCHEMA.fields) + [StructField(_MALFORMED, StringType())])
+_MEMBER_SCHEMA = StructType([StructField("v", StringType()), StructField(_MALFORMED, StringType())])
 # JSON's insignificant white space.
 _JSON_SPACE = " \t\r\n"
 
@@ -48,11 +49,18 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
         # Exactly one value: the parser stops after the first object, so
         # "{..}{..}" or "{..}, {..}" must be caught. When the text's first
         # '}' is its last character, the object closes there and nothing
-        # follows; only other texts pay for the second parse, which counts
-        # the values as elements of an array.
+        # follows. Other texts are parsed twice more: once as the elements
+        # of an array (there must be one) and once as the value of an
+        # object member. The first needs ']' after the object, the second
+        # '}' or ','; both succeed only when nothing follows the object.
         & (
             (F.locate("}", body) == F.length(body))
-            | (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+            | (
+                (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+                & F.from_json(
+                    F.concat(F.lit('{"v":'), body, F.lit("}")), _MEMBER_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED}
+                ).getField(_MALFORMED).isNull()
+            )
         )
     )
     flagged = staged.withColumn("decodable", F.coalesce(decodable, F.lit(False)))

@@ -173,11 +173,23 @@ def test_single_object_check_with_inner_braces(spark):
         b'{"search":"d"}, {"search":"e"}',
         b'{"search":"f"} {"search":"g"}',
         b'{"search":"h","region":"y"}\n',
+        b'{"search":"i"}],[{"search":"j"}',
+        b'{"search":"k"}, "extra": 1',
+        b'{"search":{"deep":[1,{"x":"}"}]}}',
     ]
     rows = [("t", 0, i, datetime.datetime(2024, 1, 15, tzinfo=UTC), v) for i, v in enumerate(values)]
     frame = spark.createDataFrame(rows, "topic string, partition int, offset bigint, ingest_ts timestamp, value binary")
     decoded = {r.offset: (r.search, r.region) for r in messages.decode_messages(frame).collect()}
-    assert decoded == {0: ("a}b", "x"), 1: ("c", '{"k":"v"}'), 2: (None, None), 3: (None, None), 4: ("h", "y")}
+    assert decoded == {
+        0: ("a}b", "x"),
+        1: ("c", '{"k":"v"}'),
+        2: (None, None),
+        3: (None, None),
+        4: ("h", "y"),
+        5: (None, None),
+        6: (None, None),
+        7: ('{"deep":[1,{"x":"}"}]}', None),
+    }
 
 
 def test_lateness_by_day(spark):
