@@ -7,6 +7,8 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from searchlens.operators import counts, messages
@@ -217,3 +219,21 @@ def test_lateness_by_day(spark):
         "late_share_pct": 25.0,
         "max_delay_seconds": 2 * 86400,
     }
+
+
+JSON_HEAVY = st.text(
+    alphabet=st.one_of(st.sampled_from('{}[]",:\\ \t\nıİşğ'), st.characters(blacklist_categories=("Cs",))),
+    max_size=12,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(*[st.one_of(st.none(), JSON_HEAVY) for _ in range(4)]), min_size=1, max_size=25))
+def test_encoding_then_decoding_gives_the_fields_back(spark, rows):
+    events = spark.createDataFrame(rows, "search string, region string, current_ts string, timestamp string")
+    encoded = messages.encode_events(events.withColumn("offset", F.monotonically_increasing_id()))
+    decoded = messages.decode_messages(
+        encoded.select("offset", F.col("value").cast("binary").alias("value")), keep=("offset",)
+    )
+    got = sorted((tuple(r)[1:] for r in decoded.collect()), key=repr)
+    assert got == sorted(rows, key=repr)
