@@ -79,10 +79,9 @@ def start_pipeline(
 ) -> list[StreamingQuery]:
     """Decode the message stream and fan it out to the three snapshot queries.
 
-    Each count keeps only valid events itself (see :mod:`searchlens.operators.counts`).
-
-    Each query keeps its own checkpoint folder under ``checkpoint`` and its
-    own batch ids. Wait on them with
+    The decoded stream is defined once; each count drops the invalid events
+    itself. Each query keeps its own checkpoint folder under ``checkpoint``
+    and its own batch ids. Wait on them with
     :func:`searchlens.streaming.snapshots.await_queries`.
     """
     events = decode_messages(raw, keep=("ingest_ts",))
