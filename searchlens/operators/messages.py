@@ -14,26 +14,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from searchlens.functions.time import date_utc, hour_utc, parse_event_time
-from searchlens.schemas import EVENT_SCHEMA, MESSAGE_FIELDS
+from searchlens.schemas import MESSAGE_FIELDS
 
 _MALFORMED = "_malformed"
-_PARSE_SCHEMA = StructType(list(EVENT_SCHEMA.fields) + [StructField(_MALFORMED, StringType())])
 _MEMBER_SCHEMA = StructType([StructField("v", StringType()), StructField(_MALFORMED, StringType())])
 # JSON's insignificant white space.
 _JSON_SPACE = " \t\r\n"
 
 
-def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the four event fields and a ``decodable`` flag to each message row.
+def _parse_schema(fields: tuple[str, ...]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in fields] + [StructField(_MALFORMED, StringType())])
+
+
+def with_decoded(messages: DataFrame, value_col: str = "value", fields: tuple[str, ...] = MESSAGE_FIELDS) -> DataFrame:
+    """Add the event ``fields`` and a ``decodable`` flag to each message row.
 
     The JSON text is parsed once into a staging column; the checks read that
-    column, so the parser runs once per message.
+    column, so the parser runs once per message. Whether a message decodes
+    does not depend on ``fields``: the parser reads the whole object either
+    way, but converts only the fields asked for, so a job that needs only
+    the term parses faster (Spark does not narrow this schema by itself).
     """
     value = F.col(value_col)
     text = value.cast("string")
     staged = messages.withColumns(
         {
-            "_event": F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED}),
+            "_event": F.from_json(text, _parse_schema(fields), {"columnNameOfCorruptRecord": _MALFORMED}),
             "_body": F.trim(text, F.lit(_JSON_SPACE)),
         }
     )
@@ -65,13 +71,19 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     )
     flagged = staged.withColumn("decodable", F.coalesce(decodable, F.lit(False)))
     return flagged.withColumns(
-        {name: F.when(F.col("decodable"), event.getField(name)) for name in MESSAGE_FIELDS}
+        {name: F.when(F.col("decodable"), event.getField(name)) for name in fields}
     ).drop("_event", "_body")
 
 
-def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """One row per message, malformed ones included: ``keep`` columns plus the four fields."""
-    return with_decoded(messages).select(*keep, *MESSAGE_FIELDS)
+def decode_messages(
+    messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"), fields: tuple[str, ...] = MESSAGE_FIELDS
+) -> DataFrame:
+    """One row per message, malformed ones included: ``keep`` columns plus the event ``fields``.
+
+    ``fields`` defaults to all four; counting jobs pass the ones they read
+    (``search`` must be among them for validation).
+    """
+    return with_decoded(messages, fields=fields).select(*keep, *fields)
 
 
 def keep_where(frame: DataFrame, condition: Column) -> DataFrame:
@@ -92,9 +104,13 @@ def valid_searches(events: DataFrame) -> DataFrame:
     return keep_where(events, F.col("search").isNotNull())
 
 
-def valid_events(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "ingest_ts")) -> DataFrame:
+def valid_events(
+    messages: DataFrame,
+    keep: tuple[str, ...] = ("partition", "offset", "ingest_ts"),
+    fields: tuple[str, ...] = MESSAGE_FIELDS,
+) -> DataFrame:
     """Decode the message log and keep the valid events (every delivery counts)."""
-    return valid_searches(decode_messages(messages, keep=keep))
+    return valid_searches(decode_messages(messages, keep=keep, fields=fields))
 
 
 def undecodable_messages(messages: DataFrame) -> DataFrame:

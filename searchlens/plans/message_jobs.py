@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.operators import counts, messages, rankings, sketches, trends
+from searchlens.schemas import TERM_FIELDS, TERM_REGION_FIELDS, TERM_SENT_FIELDS
 from searchlens.session import job_folder
 from searchlens.sources.tables import read_messages
 from searchlens.sources.topics import write_quarantine
@@ -119,13 +120,13 @@ FROM valid
 """
 
 
-def _events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return messages.decode_messages(read_messages(spark, base_dir), keep=("ingest_ts",))
+def _events(spark: SparkSession, base_dir: str, fields: tuple[str, ...]) -> DataFrame:
+    return messages.decode_messages(read_messages(spark, base_dir), keep=("ingest_ts",), fields=fields)
 
 
 def search_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid events per exact term over the whole log."""
-    return counts.search_counts(_events(spark, base_dir))
+    return counts.search_counts(_events(spark, base_dir, TERM_FIELDS))
 
 
 SEARCH_COUNTS_SQL = DECODED_MESSAGES_SQL + """
@@ -135,7 +136,7 @@ SELECT search, count(*) AS count FROM valid GROUP BY search
 
 def region_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid events per region, the null region included."""
-    return counts.region_counts(_events(spark, base_dir))
+    return counts.region_counts(_events(spark, base_dir, TERM_REGION_FIELDS))
 
 
 REGION_COUNTS_SQL = DECODED_MESSAGES_SQL + """
@@ -145,7 +146,7 @@ SELECT region, count(*) AS count FROM valid GROUP BY region
 
 def time_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid events per UTC (date, hour) of arrival."""
-    return counts.time_counts(_events(spark, base_dir), "ingest_ts").select("date", "hour", "count")
+    return counts.time_counts(_events(spark, base_dir, TERM_FIELDS), "ingest_ts").select("date", "hour", "count")
 
 
 TIME_COUNTS_SQL = DECODED_MESSAGES_SQL + """
@@ -158,7 +159,7 @@ FROM valid GROUP BY 1, 2
 
 def clean_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts per trimmed, non-blank term."""
-    return counts.clean_term_counts(_events(spark, base_dir))
+    return counts.clean_term_counts(_events(spark, base_dir, TERM_FIELDS))
 
 
 # White space class of the trimming, in RE2 syntax (same characters).
@@ -172,7 +173,7 @@ SELECT search, count(*) AS count FROM cleaned WHERE search <> '' GROUP BY search
 
 def top_searches_from_messages(spark: SparkSession, base_dir: str, limit: int = 10) -> DataFrame:
     """The ten most-searched exact terms straight from the raw log, ranked 1..10."""
-    top = rankings.top_k(counts.search_counts(_events(spark, base_dir)), "search", limit)
+    top = rankings.top_k(counts.search_counts(_events(spark, base_dir, TERM_FIELDS)), "search", limit)
     return top.select(F.col("rank").cast("int"), "search", "count")
 
 
@@ -185,7 +186,7 @@ FROM counted ORDER BY count DESC, search ASC LIMIT 10
 
 def region_leaderboard_from_messages(spark: SparkSession, base_dir: str, limit: int = 10) -> DataFrame:
     """The dashboard's region table computed from the raw log."""
-    return rankings.leaderboard(counts.region_counts(_events(spark, base_dir)), "region", limit)
+    return rankings.leaderboard(counts.region_counts(_events(spark, base_dir, TERM_REGION_FIELDS)), "region", limit)
 
 
 def leaderboard_sql(source: str, key: str, limit: int = 10) -> str:
@@ -222,7 +223,7 @@ REGION_LEADERBOARD_FROM_MESSAGES_SQL = (
 
 def hourly_profile_from_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """24 hour-of-day totals of valid events by arrival hour, zero-filled."""
-    series = counts.time_counts(_events(spark, base_dir), "ingest_ts")
+    series = counts.time_counts(_events(spark, base_dir, TERM_FIELDS), "ingest_ts")
     return trends.hourly_profile(series)
 
 
@@ -242,7 +243,7 @@ def daily_trend_from_messages(spark: SparkSession, base_dir: str, as_of: str = t
     skips row groups outside it.
     """
     start, end = trends.day_window(as_of, 7)
-    recent = trends.in_time_range(_events(spark, base_dir), "ingest_ts", start, end)
+    recent = trends.in_time_range(_events(spark, base_dir, TERM_FIELDS), "ingest_ts", start, end)
     return trends.daily_trend(counts.time_counts(recent, "ingest_ts"), as_of)
 
 
@@ -271,7 +272,7 @@ DAILY_TREND_FROM_MESSAGES_SQL = (
 
 def event_time_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid events per UTC date of their own timestamp field (null date a row)."""
-    return counts.event_date_counts(_events(spark, base_dir))
+    return counts.event_date_counts(_events(spark, base_dir, TERM_SENT_FIELDS))
 
 
 EVENT_TIME_DAILY_COUNTS_SQL = DECODED_MESSAGES_SQL + f"""
@@ -282,12 +283,12 @@ SELECT CAST(timezone('UTC', event_ts) AS DATE) AS event_date, count(*) AS count
 
 def approx_distinct_terms_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct exact terms per UTC arrival date (HyperLogLog++, 1 % error)."""
-    return sketches.approx_distinct_terms_per_day(_events(spark, base_dir))
+    return sketches.approx_distinct_terms_per_day(_events(spark, base_dir, TERM_FIELDS))
 
 
 def heavy_hitter_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Terms holding at least 1 % of all valid searches."""
-    return sketches.heavy_hitters(_events(spark, base_dir), 0.01)
+    return sketches.heavy_hitters(_events(spark, base_dir, TERM_FIELDS), 0.01)
 
 
 HEAVY_HITTER_TERMS_SQL = DECODED_MESSAGES_SQL + """
@@ -299,7 +300,7 @@ WHERE n >= 0.01 * (SELECT count(*) FROM valid)
 
 def late_message_share(spark: SparkSession, base_dir: str, late_after_seconds: int = 3600) -> DataFrame:
     """Per arrival date: valid, late, ahead and untimed events, late share and largest delay."""
-    return counts.lateness_by_day(_events(spark, base_dir), late_after_seconds)
+    return counts.lateness_by_day(_events(spark, base_dir, TERM_SENT_FIELDS), late_after_seconds)
 
 
 LATE_MESSAGE_SHARE_SQL = DECODED_MESSAGES_SQL + f"""

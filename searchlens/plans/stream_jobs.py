@@ -22,7 +22,7 @@ from searchlens.plans.message_jobs import (
     SEARCH_COUNTS_SQL,
     TIME_COUNTS_SQL,
 )
-from searchlens.schemas import SEARCH_STATS_SCHEMA
+from searchlens.schemas import SEARCH_STATS_SCHEMA, TERM_FIELDS, TERM_REGION_FIELDS, TERM_SENT_FIELDS
 from searchlens.session import job_folder
 from searchlens.sources.snapshot_store import SnapshotStore
 from searchlens.sources.tables import read_messages, table_path
@@ -44,9 +44,9 @@ EVENT_HOUR_SCHEMA = StructType(
 )
 
 
-def _stream_events(spark: SparkSession, base_dir: str) -> DataFrame:
+def _stream_events(spark: SparkSession, base_dir: str, fields: tuple[str, ...]) -> DataFrame:
     raw = read_message_stream(spark, table_path(base_dir, "search_messages"))
-    return decode_messages(raw, keep=("ingest_ts",))
+    return decode_messages(raw, keep=("ingest_ts",), fields=fields)
 
 
 def _run(*queries) -> None:
@@ -57,7 +57,7 @@ def stream_search_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count per term kept as a versioned snapshot by a restartable stream."""
     root = job_folder(spark, "stream_search_counts")
     stores = PipelineStores(spark, f"{root}/store")
-    _run(start_search_query(_stream_events(spark, base_dir), stores, f"{root}/checkpoint", DRAIN))
+    _run(start_search_query(_stream_events(spark, base_dir, TERM_FIELDS), stores, f"{root}/checkpoint", DRAIN))
     return stores.search.read_newest().select("search", "count")
 
 
@@ -68,7 +68,7 @@ def stream_region_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count per region (null region a row) kept as a versioned snapshot."""
     root = job_folder(spark, "stream_region_counts")
     stores = PipelineStores(spark, f"{root}/store")
-    _run(start_region_query(_stream_events(spark, base_dir), stores, f"{root}/checkpoint", DRAIN))
+    _run(start_region_query(_stream_events(spark, base_dir, TERM_REGION_FIELDS), stores, f"{root}/checkpoint", DRAIN))
     return stores.region.read_newest().select("region", "count")
 
 
@@ -79,7 +79,7 @@ def stream_time_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count per arrival (date, hour), stored as a sparse hourly snapshot."""
     root = job_folder(spark, "stream_time_counts")
     stores = PipelineStores(spark, f"{root}/store")
-    _run(start_time_query(_stream_events(spark, base_dir), stores, f"{root}/checkpoint", DRAIN, "ingest_ts"))
+    _run(start_time_query(_stream_events(spark, base_dir, TERM_FIELDS), stores, f"{root}/checkpoint", DRAIN, "ingest_ts"))
     stored = stores.time.read_newest()
     return stored.select(F.to_date("date", "yyyy-MM-dd").alias("date"), "hour", "count")
 
@@ -91,7 +91,7 @@ def live_processing_hour_counts(spark: SparkSession, base_dir: str) -> DataFrame
     """The live job's hour buckets, taken from the wall clock as each micro-batch runs."""
     root = job_folder(spark, "live_processing_hour_counts")
     stores = PipelineStores(spark, f"{root}/store")
-    _run(start_time_query(_stream_events(spark, base_dir), stores, f"{root}/checkpoint", DRAIN, None))
+    _run(start_time_query(_stream_events(spark, base_dir, TERM_FIELDS), stores, f"{root}/checkpoint", DRAIN, None))
     stored = stores.time.read_newest()
     return stored.select(F.to_date("date", "yyyy-MM-dd").alias("date"), "hour", "count")
 
@@ -100,7 +100,7 @@ def stream_event_time_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count per event-time hour; no watermark, so late messages count in their hour."""
     root = job_folder(spark, "stream_event_time_counts")
     store = SnapshotStore(spark, f"{root}/store", "event_time_stats", EVENT_HOUR_SCHEMA)
-    hourly = counts.event_hour_counts(_stream_events(spark, base_dir))
+    hourly = counts.event_hour_counts(_stream_events(spark, base_dir, TERM_SENT_FIELDS))
     _run(start_snapshot_query(hourly, store, ("event_hour",), f"{root}/checkpoint", DRAIN))
     return store.read_newest().select("event_hour", "count")
 
@@ -134,7 +134,7 @@ def stream_search_counts_upsert(spark: SparkSession, base_dir: str) -> DataFrame
     """Update-mode term counts merged into a keyed table: search, count, last changing batch."""
     root = job_folder(spark, "stream_search_counts_upsert")
     table = KeyedTable(spark, f"{root}/table", "search")
-    changed = counts.search_counts(_stream_events(spark, base_dir))
+    changed = counts.search_counts(_stream_events(spark, base_dir, TERM_FIELDS))
     _run(start_upsert_query(changed, table, f"{root}/checkpoint", DRAIN))
     return table.read()
 
@@ -154,7 +154,7 @@ def backfill_search_store(
     """
     root = store_root or f"{job_folder(spark, 'backfill_search_store')}/store"
     store = SnapshotStore(spark, root, "search_stats", SEARCH_STATS_SCHEMA)
-    totals = counts.search_counts(decode_messages(read_messages(spark, base_dir), keep=()))
+    totals = counts.search_counts(decode_messages(read_messages(spark, base_dir), keep=(), fields=TERM_FIELDS))
     store.write_version(stamp_snapshot(totals, batch_id, ("search",)), batch_id)
     return store.read_version(batch_id).select("search", "count", "batch_id")
 

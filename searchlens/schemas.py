@@ -15,6 +15,12 @@ MESSAGE_FIELDS = ("search", "region", "current_ts", "timestamp")
 
 EVENT_SCHEMA = StructType([StructField(name, StringType()) for name in MESSAGE_FIELDS])
 
+# Subsets of the message fields read by the counting jobs; the decoder
+# converts only the fields it is given.
+TERM_FIELDS = ("search",)
+TERM_REGION_FIELDS = ("search", "region")
+TERM_SENT_FIELDS = ("search", "timestamp")
+
 # Raw records of the search topic, as Kafka would deliver them (the broker
 # append time is called ingest_ts).
 MESSAGE_TABLE_SCHEMA = StructType(

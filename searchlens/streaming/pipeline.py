@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searchlens.operators import counts
 from searchlens.operators.messages import decode_messages
-from searchlens.schemas import REGION_STATS_SCHEMA, SEARCH_STATS_SCHEMA, TIME_STATS_SCHEMA
+from searchlens.schemas import REGION_STATS_SCHEMA, SEARCH_STATS_SCHEMA, TERM_REGION_FIELDS, TIME_STATS_SCHEMA
 from searchlens.sources.snapshot_store import SnapshotStore
 from searchlens.streaming.snapshots import date_as_text, start_snapshot_query
 
@@ -84,7 +84,7 @@ def start_pipeline(
     and its own batch ids. Wait on them with
     :func:`searchlens.streaming.snapshots.await_queries`.
     """
-    events = decode_messages(raw, keep=("ingest_ts",))
+    events = decode_messages(raw, keep=("ingest_ts",), fields=TERM_REGION_FIELDS)
     return [
         start_search_query(events, stores, checkpoint, trigger),
         start_region_query(events, stores, checkpoint, trigger),

@@ -237,3 +237,17 @@ def test_encoding_then_decoding_gives_the_fields_back(spark, rows):
     )
     got = sorted((tuple(r)[1:] for r in decoded.collect()), key=repr)
     assert got == sorted(rows, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0001"])
+def test_narrow_decoding_keeps_validity(spark, request, folder):
+    raw = read_messages(spark, request.getfixturevalue(folder))
+    full = messages.decode_messages(raw).select("partition", "offset", "search", "timestamp")
+    narrow = messages.decode_messages(raw, fields=("search", "timestamp"))
+    assert full.exceptAll(narrow).count() == 0 and narrow.exceptAll(full).count() == 0
+
+
+def test_narrow_decoding_on_fixture(fixture_messages):
+    full = {r.offset: r.search for r in messages.decode_messages(fixture_messages).collect()}
+    narrow = {r.offset: r.search for r in messages.decode_messages(fixture_messages, fields=("search",)).collect()}
+    assert narrow == full
