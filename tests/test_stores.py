@@ -165,3 +165,13 @@ def test_snapshot_versions_audit(spark):
     utc = datetime.timezone.utc
     assert audit.first_written.astimezone(utc) == datetime.datetime(2024, 1, 1, 0, 0, 0, 250000, tzinfo=utc)
     assert audit.last_written.astimezone(utc) == datetime.datetime(2024, 1, 1, 0, 0, 1, tzinfo=utc)
+
+
+def test_stores_read_from_other_file_formats(spark, odd, scratch_dir):
+    from searchlens.sources.tables import read_stats
+
+    stored = read_stats(spark, odd, "region_stats")
+    stored.write.json(f"{scratch_dir}/region_stats.json")
+    again = read_stats(spark, scratch_dir, "region_stats", fmt="json")
+    assert again.schema == stored.schema
+    assert again.exceptAll(stored).count() == 0 and stored.exceptAll(again).count() == 0
