@@ -26,7 +26,14 @@ from searchlens.schemas import SEARCH_STATS_SCHEMA, TERM_FIELDS, TERM_REGION_FIE
 from searchlens.session import job_folder
 from searchlens.sources.snapshot_store import SnapshotStore
 from searchlens.sources.tables import read_messages, table_path
-from searchlens.streaming.pipeline import PipelineStores, start_pipeline, start_region_query, start_search_query, start_time_query
+from searchlens.streaming.pipeline import (
+    PipelineStores,
+    start_pipeline,
+    start_region_query,
+    start_search_query,
+    start_shared_pipeline,
+    start_time_query,
+)
 from searchlens.streaming.snapshots import await_queries, start_snapshot_query, stamp_snapshot
 from searchlens.streaming.sources import read_message_stream
 from searchlens.streaming.upsert import KeyedTable, start_upsert_query
@@ -130,6 +137,18 @@ FROM valid
 """
 
 
+def search_analytics_shared_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three stores from one query (grouping sets), drained, summarised like the three-query job."""
+    root = job_folder(spark, "search_analytics_shared_stream")
+    stores = PipelineStores(spark, f"{root}/store")
+    raw = read_message_stream(spark, table_path(base_dir, "search_messages"))
+    await_queries([start_shared_pipeline(raw, stores, f"{root}/checkpoint", DRAIN, "ingest_ts")], drain=True)
+    return reports.summary(stores.search.read_newest(), stores.region.read_newest())
+
+
+SEARCH_ANALYTICS_SHARED_STREAM_SQL = SEARCH_ANALYTICS_STREAM_SQL
+
+
 def stream_search_counts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Update-mode term counts merged into a keyed table: search, count, last changing batch."""
     root = job_folder(spark, "stream_search_counts_upsert")

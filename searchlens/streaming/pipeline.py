@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchlens.operators import counts
-from searchlens.operators.messages import decode_messages
+from searchlens.operators.messages import decode_messages, valid_searches, with_time_bucket
 from searchlens.schemas import REGION_STATS_SCHEMA, SEARCH_STATS_SCHEMA, TERM_REGION_FIELDS, TIME_STATS_SCHEMA
 from searchlens.sources.snapshot_store import SnapshotStore
-from searchlens.streaming.snapshots import date_as_text, start_snapshot_query
+from searchlens.streaming.snapshots import date_as_text, stamp_snapshot, start_snapshot_query
 
 
 @dataclass(frozen=True)
@@ -92,9 +95,84 @@ def start_pipeline(
     ]
 
 
+# The grouping sets of the shared query, over the columns (search, region,
+# date, hour), with the grouping_id Spark gives each: one bit per column,
+# the first column highest, set when the column is not grouped.
+SHARED_SETS = {
+    "search_stats": (("search",), 0b0111),
+    "region_stats": (("region",), 0b1011),
+    "time_stats": (("date", "hour"), 0b1100),
+}
+
+
+def shared_counts(events: DataFrame, time: Column | str | None = None) -> DataFrame:
+    """Term, region and (date, hour) counts of valid events in one aggregation over grouping sets.
+
+    Rows carry ``grouping``, the grouping_id that tells the three apart (a
+    null region and a row of another set both have a null ``region``).
+    """
+    bucketed = with_time_bucket(valid_searches(events), time)
+    sets = [list(keys) for keys, _ in SHARED_SETS.values()]
+    return bucketed.groupingSets(sets, "search", "region", "date", "hour").agg(
+        F.count(F.lit(1)).alias("count"), F.grouping_id().alias("grouping")
+    )
+
+
+def shared_sink(stores: PipelineStores) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function writing each grouping set of a result to its store."""
+    targets = [
+        (stores.search, SHARED_SETS["search_stats"], None),
+        (stores.region, SHARED_SETS["region_stats"], None),
+        (stores.time, SHARED_SETS["time_stats"], date_as_text),
+    ]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        pending = [t for t in targets if not t[0].is_complete(batch_id)]
+        if not pending:
+            return
+        # Up to four actions on one micro-batch result: keep it.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if batch.isEmpty():
+                return
+            for store, (keys, grouping), prepare in pending:
+                rows = batch.where(F.col("grouping") == grouping).select(*keys, "count")
+                rows = prepare(rows) if prepare else rows
+                store.write_version(stamp_snapshot(rows, batch_id, keys), batch_id)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def start_shared_pipeline(
+    raw: DataFrame,
+    stores: PipelineStores,
+    checkpoint: str,
+    trigger: dict | None = None,
+    time: Column | str | None = None,
+) -> StreamingQuery:
+    """One query filling the three snapshot stores, so each message is read and decoded once.
+
+    Where the three separate queries of :func:`start_pipeline` each read the
+    topic, this one runs the three counts as grouping sets of a single
+    complete-mode aggregation and writes the three store versions under its
+    one batch id. Prefer it when reading and decoding messages dominate.
+    """
+    events = decode_messages(raw, keep=("ingest_ts",), fields=TERM_REGION_FIELDS)
+    return (
+        shared_counts(events, time)
+        .writeStream.outputMode("complete")
+        .foreachBatch(shared_sink(stores))
+        .option("checkpointLocation", f"{checkpoint}/shared")
+        .trigger(**(trigger or {"processingTime": "5 seconds"}))
+        .start()
+    )
+
+
 def event_hour_stats(events: DataFrame) -> DataFrame:
     """Running count per event-time hour; with no watermark, late events still count."""
     return counts.event_hour_counts(events)
 
 
-__all__ = ["PipelineStores", "start_pipeline"]
+__all__ = ["PipelineStores", "start_pipeline", "start_shared_pipeline"]

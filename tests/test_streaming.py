@@ -209,3 +209,32 @@ def test_large_state_store_resumes_after_a_restart(spark, sf0001, scratch_dir):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_shared_query_fills_the_same_stores_across_a_restart(spark, sf0001, scratch_dir):
+    from searchlens.streaming.pipeline import start_shared_pipeline
+
+    source = f"{scratch_dir}/topic"
+    files = _split_messages(sf0001, f"{scratch_dir}/all", 3)
+    os.makedirs(source)
+    os.link(files[0], f"{source}/part-000.parquet")
+    stores = PipelineStores(spark, f"{scratch_dir}/store")
+
+    def run():
+        raw = read_message_stream(spark, source, max_files_per_trigger=1)
+        await_queries([start_shared_pipeline(raw, stores, f"{scratch_dir}/checkpoint", DRAIN, "ingest_ts")])
+
+    run()
+    for path in files[1:]:
+        os.link(path, f"{source}/{os.path.basename(path)}")
+    run()
+    decoded = messages.decode_messages(read_messages(spark, sf0001), keep=("ingest_ts",))
+    for store in (stores.search, stores.region, stores.time):
+        assert store.complete_versions() == [0, 1, 2]
+    assert _as_dict(stores.search.read_newest(), "search") == _as_dict(counts.search_counts(decoded), "search")
+    assert _as_dict(stores.region.read_newest(), "region") == _as_dict(counts.region_counts(decoded), "region")
+    want_time = {
+        (r.date.isoformat(), r.hour): r["count"] for r in counts.time_counts(decoded, "ingest_ts").collect()
+    }
+    got_time = {(r.date, r.hour): r["count"] for r in stores.time.read_newest().collect()}
+    assert got_time == want_time
