@@ -58,7 +58,7 @@ SELECT "partition", "offset", search, region, current_ts, "timestamp" FROM decod
 
 def valid_searches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded events whose search is present, with search and region unchanged."""
-    return messages.valid_events(read_messages(spark, base_dir), keep=("partition", "offset")).select(
+    return messages.valid_events(read_messages(spark, base_dir), ("partition", "offset"), TERM_REGION_FIELDS).select(
         "partition", "offset", "search", "region"
     )
 
@@ -87,7 +87,7 @@ FROM decoded WHERE NOT ok
 
 def message_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each valid event's raw timestamp text and its parsed instant."""
-    valid = messages.valid_events(read_messages(spark, base_dir), keep=("partition", "offset"))
+    valid = messages.valid_events(read_messages(spark, base_dir), ("partition", "offset"), TERM_SENT_FIELDS)
     return messages.with_event_time(valid).select("partition", "offset", "timestamp", "event_ts")
 
 
@@ -108,7 +108,7 @@ SELECT "partition", "offset", search, region, current_ts, "timestamp" FROM valid
 
 def time_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each valid event's UTC hour and date of arrival (``ingest_ts``)."""
-    valid = messages.valid_events(read_messages(spark, base_dir))
+    valid = messages.valid_events(read_messages(spark, base_dir), ("partition", "offset", "ingest_ts"), TERM_FIELDS)
     return messages.with_time_bucket(valid, "ingest_ts").select("partition", "offset", "hour", "date")
 
 
