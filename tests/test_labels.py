@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime
+from fractions import Fraction
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from searchlens.functions import count_label, hour_label, share_pct, trim_space, turkish_day_label
@@ -46,3 +49,28 @@ def test_trim_unicode_space(spark):
     frame = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r.s: r.t for r in frame.select("s", trim_space(F.col("s")).alias("t")).collect()}
     assert got == cases
+
+
+def _half_up_tenths(numerator: int, denominator: int) -> int:
+    """round_half_up(10 * numerator / denominator), exactly, with fractions."""
+    q = Fraction(10 * numerator, denominator)
+    return int(q + Fraction(1, 2)) if q >= 0 else -int(-q + Fraction(1, 2))
+
+
+def _label(v: int) -> str:
+    if v < 1000:
+        return str(v)
+    unit, suffix = (1000, "K") if v < 1000000 else (1000000, "M")
+    t = _half_up_tenths(v, unit)
+    return f"{t // 10}.{t % 10}{suffix}"
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 10**12), st.integers(0, 10**12)), min_size=1, max_size=40))
+def test_labels_and_shares_match_exact_arithmetic(spark, pairs):
+    frame = spark.createDataFrame(pairs, "v long, t long")
+    rows = frame.select("v", "t", count_label(F.col("v")).alias("l"), share_pct(F.col("v"), F.col("t")).alias("s")).collect()
+    for r in rows:
+        assert r.l == _label(r.v)
+        want = _half_up_tenths(100 * r.v, r.t) / 10 if r.t > 0 else 0.0
+        assert r.s == want
