@@ -37,17 +37,27 @@ class PipelineStores:
         return SnapshotStore(self.spark, self.root, "time_stats", TIME_STATS_SCHEMA)
 
 
-def start_search_query(events: DataFrame, stores: PipelineStores, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running count per term into the term store."""
+def _largest_first(key: str) -> list[Column]:
+    return [F.col("count").desc(), F.col(key).asc_nulls_last()]
+
+
+def start_search_query(
+    events: DataFrame, stores: PipelineStores, checkpoint: str, trigger: dict | None = None, preview_rows: int = 0
+) -> StreamingQuery:
+    """Running count per term into the term store (``preview_rows`` prints the top of each batch)."""
     return start_snapshot_query(
-        counts.search_counts(events), stores.search, ("search",), f"{checkpoint}/search_stats", trigger
+        counts.search_counts(events), stores.search, ("search",), f"{checkpoint}/search_stats", trigger,
+        preview_rows=preview_rows, preview_order=_largest_first("search"),
     )
 
 
-def start_region_query(events: DataFrame, stores: PipelineStores, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running count per region into the region store."""
+def start_region_query(
+    events: DataFrame, stores: PipelineStores, checkpoint: str, trigger: dict | None = None, preview_rows: int = 0
+) -> StreamingQuery:
+    """Running count per region into the region store (``preview_rows`` prints the top of each batch)."""
     return start_snapshot_query(
-        counts.region_counts(events), stores.region, ("region",), f"{checkpoint}/region_stats", trigger
+        counts.region_counts(events), stores.region, ("region",), f"{checkpoint}/region_stats", trigger,
+        preview_rows=preview_rows, preview_order=_largest_first("region"),
     )
 
 
@@ -57,11 +67,13 @@ def start_time_query(
     checkpoint: str,
     trigger: dict | None = None,
     time: Column | str | None = None,
+    preview_rows: int = 0,
 ) -> StreamingQuery:
     """Running count per (date, hour) into the hourly store.
 
     ``time`` defaults to the processing clock; pass ``ingest_ts`` so that a
     replay repeats its buckets. Buckets never expire and nothing is late.
+    ``preview_rows`` prints the newest buckets of each batch.
     """
     return start_snapshot_query(
         counts.time_counts(events, time),
@@ -70,6 +82,8 @@ def start_time_query(
         f"{checkpoint}/time_stats",
         trigger,
         prepare=date_as_text,
+        preview_rows=preview_rows,
+        preview_order=[F.col("date").desc(), F.col("hour").desc()],
     )
 
 
@@ -79,6 +93,7 @@ def start_pipeline(
     checkpoint: str,
     trigger: dict | None = None,
     time: Column | str | None = None,
+    preview_rows: int = 0,
 ) -> list[StreamingQuery]:
     """Decode the message stream and fan it out to the three snapshot queries.
 
@@ -89,9 +104,9 @@ def start_pipeline(
     """
     events = decode_messages(raw, keep=("ingest_ts",), fields=TERM_REGION_FIELDS)
     return [
-        start_search_query(events, stores, checkpoint, trigger),
-        start_region_query(events, stores, checkpoint, trigger),
-        start_time_query(events, stores, checkpoint, trigger, time),
+        start_search_query(events, stores, checkpoint, trigger, preview_rows),
+        start_region_query(events, stores, checkpoint, trigger, preview_rows),
+        start_time_query(events, stores, checkpoint, trigger, time, preview_rows),
     ]
 
 

@@ -76,16 +76,18 @@ def start_snapshot_query(
     query_name: str | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     preview_rows: int = 0,
+    preview_order: Sequence[Column] | None = None,
 ) -> StreamingQuery:
     """Start a complete-mode query writing ``counts`` to ``store``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default is the
     live job's ``processingTime='5 seconds'``. Use ``availableNow=True`` for
-    backfills and tests.
+    backfills and tests. ``preview_rows`` above 0 prints that many rows of
+    each micro-batch result, in ``preview_order``, untruncated.
     """
     writer = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(snapshot_sink(store, keys, prepare, preview_rows))
+        .foreachBatch(snapshot_sink(store, keys, prepare, preview_rows, preview_order))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
     )

@@ -238,3 +238,18 @@ def test_shared_query_fills_the_same_stores_across_a_restart(spark, sf0001, scra
     }
     got_time = {(r.date, r.hour): r["count"] for r in stores.time.read_newest().collect()}
     assert got_time == want_time
+
+
+def test_previews_print_the_largest_counts_first(spark, sf0001, scratch_dir, capsys):
+    _split_messages(sf0001, f"{scratch_dir}/topic", 1)
+    stores = PipelineStores(spark, f"{scratch_dir}/store")
+    raw = read_message_stream(spark, f"{scratch_dir}/topic")
+    events = messages.decode_messages(raw, keep=("ingest_ts",))
+    await_queries([start_search_query(events, stores, f"{scratch_dir}/checkpoint", DRAIN, preview_rows=3)])
+    printed = capsys.readouterr().out
+    top = counts.search_counts(messages.decode_messages(read_messages(spark, sf0001)))
+    leader = top.orderBy(F.col("count").desc(), F.col("search").asc_nulls_last()).first()
+    lines = [line for line in printed.splitlines() if line.startswith("|")]
+    assert len(lines) == 4  # header and three rows
+    cells = [cell.strip() for cell in lines[1].strip("|").split("|")]
+    assert cells == [leader.search.strip(), str(leader["count"])]
