@@ -1,4 +1,4 @@
-"""The whole streaming job: one decoded stream feeding three snapshot stores."""
+"""The whole streaming job: one decoded stream feeding three snapshot stores, as three queries or one."""
 
 from __future__ import annotations
 
