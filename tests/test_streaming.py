@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -253,3 +254,26 @@ def test_previews_print_the_largest_counts_first(spark, sf0001, scratch_dir, cap
     assert len(lines) == 4  # header and three rows
     cells = [cell.strip() for cell in lines[1].strip("|").split("|")]
     assert cells == [leader.search.strip(), str(leader["count"])]
+
+
+def test_shared_sink_writes_each_set_once_per_batch(spark, scratch_dir):
+    from searchlens.streaming.pipeline import SHARED_SETS, shared_sink
+
+    stores = PipelineStores(spark, f"{scratch_dir}/store")
+    sink = shared_sink(stores)
+    rows = [
+        ("a", None, None, None, 3, SHARED_SETS["search_stats"][1]),
+        (None, None, None, None, 2, SHARED_SETS["region_stats"][1]),
+        (None, "Ordu", None, None, 1, SHARED_SETS["region_stats"][1]),
+        (None, None, datetime.date(2024, 1, 5), 7, 3, SHARED_SETS["time_stats"][1]),
+    ]
+    batch = spark.createDataFrame(rows, "search string, region string, date date, hour int, count long, grouping int")
+    sink(batch, 0)
+    attempts = os.listdir(f"{scratch_dir}/store/region_stats/batch_id=0")
+    sink(batch, 0)
+    assert os.listdir(f"{scratch_dir}/store/region_stats/batch_id=0") == attempts
+    assert _as_dict(stores.search.read_newest(), "search") == {"a": 3}
+    assert _as_dict(stores.region.read_newest(), "region") == {None: 2, "Ordu": 1}
+    assert [(r.date, r.hour, r["count"]) for r in stores.time.read_newest().collect()] == [("2024-01-05", 7, 3)]
+    sink(spark.createDataFrame([], batch.schema), 1)
+    assert stores.search.complete_versions() == [0]
