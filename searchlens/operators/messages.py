@@ -118,8 +118,9 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
 
     ``reason`` is ``null_value`` for a null value, else ``not_json``.
     """
+    # Only the flag is needed, so no field is converted.
     return (
-        with_decoded(messages)
+        with_decoded(messages, fields=())
         .where(~F.col("decodable"))
         .select(
             "partition",
