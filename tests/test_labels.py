@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 from fractions import Fraction
 
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -74,3 +75,16 @@ def test_labels_and_shares_match_exact_arithmetic(spark, pairs):
         assert r.l == _label(r.v)
         want = _half_up_tenths(100 * r.v, r.t) / 10 if r.t > 0 else 0.0
         assert r.s == want
+
+
+SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2005\u200a\u2028\u2029\u202f\u205f\u3000\ufeff"
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(SPACES + "a\u0130\u0131 \u015f\u200b\x1f"), max_size=8), min_size=1, max_size=40))
+def test_trim_matches_the_unicode_white_space_property(spark, texts):
+    edge = r"[\p{White_Space}\p{Z}\uFEFF]+"
+    want = [regex.sub(rf"^{edge}|{edge}$", "", t) for t in texts]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    got = [r.t for r in frame.select("i", trim_space(F.col("s")).alias("t")).orderBy("i").collect()]
+    assert got == want
