@@ -251,3 +251,21 @@ def test_narrow_decoding_on_fixture(fixture_messages):
     full = {r.offset: r.search for r in messages.decode_messages(fixture_messages).collect()}
     narrow = {r.offset: r.search for r in messages.decode_messages(fixture_messages, fields=("search",)).collect()}
     assert narrow == full
+
+
+# Made-up message texts: objects with tricky string values, glued to stray
+# brackets, commas and second values, so that most are not one JSON object.
+FIELD_VALUES = st.sampled_from(['"a"', '"b}"', '"c]"', '"d\\"}"', "5", "null", "true", '"\\u00e7"'])
+OBJECTS = st.lists(
+    st.tuples(st.sampled_from(["search", "region", "extra", "Search"]), FIELD_VALUES), max_size=3
+).map(lambda members: "{" + ",".join(f'"{k}":{v}' for k, v in members) + "}")
+PIECES = st.one_of(OBJECTS, st.sampled_from(["]", "[", ",", " ", "}", "{", ":", '"s"', "5", "\n"]))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.lists(PIECES, min_size=1, max_size=4).map("".join), min_size=1, max_size=30))
+def test_decoding_glued_texts_matches_brute_force(spark, texts):
+    rows = [("t", 0, i, datetime.datetime(2024, 1, 15, tzinfo=UTC), t.encode()) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "topic string, partition int, offset bigint, ingest_ts timestamp, value binary")
+    got = [tuple(r)[2:] for r in messages.decode_messages(frame).orderBy("offset").collect()]
+    assert got == [_python_decode(t.encode()) for t in texts]
