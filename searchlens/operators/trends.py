@@ -111,12 +111,22 @@ def hours_of_date(series: DataFrame, day: str) -> DataFrame:
 def latest_buckets(series: DataFrame, limit: int | None = 24) -> DataFrame:
     """The newest non-empty buckets, newest first; ``limit=None`` keeps the whole series.
 
-    A bounded ``limit`` runs as an ordered limit. The whole series is
-    numbered by one window over the series, whose size is one row per
-    stored hour (fixed by the time span, not by event volume).
+    A bounded ``limit`` runs as an ordered limit, then numbers its ``limit``
+    rows. The whole series is numbered without moving it to one task: each
+    bucket's rank within its date (a window partitioned by date), plus the
+    number of buckets on later dates, taken from a table of one row per date.
     """
-    order = [F.col("date").desc(), F.col("hour").desc()]
-    frame = series.orderBy(*order).limit(limit) if limit is not None else series
-    numbered = frame.withColumn("position", F.row_number().over(Window.orderBy(*order)))
-    position = F.col("position").cast("int") if limit is not None else F.col("position").cast("long")
-    return numbered.select(position.alias("position"), "date", "hour", "count")
+    if limit is not None:
+        order = [F.col("date").desc(), F.col("hour").desc()]
+        top = series.orderBy(*order).limit(limit)
+        numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+        return numbered.select("position", "date", "hour", "count")
+    per_date = series.groupBy("date").agg(F.count(F.lit(1)).alias("_n"))
+    later_dates = Window.orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_date.select(
+        F.col("date").alias("_date"), F.coalesce(F.sum("_n").over(later_dates), F.lit(0)).alias("_offset")
+    )
+    within_date = Window.partitionBy("date").orderBy(F.col("hour").desc())
+    joined = series.join(offsets, series["date"].eqNullSafe(offsets["_date"]))
+    position = (F.col("_offset") + F.row_number().over(within_date)).cast("long")
+    return joined.select(position.alias("position"), "date", "hour", "count")

@@ -175,3 +175,11 @@ def test_stores_read_from_other_file_formats(spark, odd, scratch_dir):
     again = read_stats(spark, scratch_dir, "region_stats", fmt="json")
     assert again.schema == stored.schema
     assert again.exceptAll(stored).count() == 0 and stored.exceptAll(again).count() == 0
+
+
+def test_whole_series_numbering_equals_one_global_order(spark):
+    rows = [(datetime.date(2024, 1, d), h, d * 100 + h) for d in (3, 1, 2) for h in (5, 0, 23)] + [(None, 4, 7)]
+    series = spark.createDataFrame(rows, "date date, hour int, count long")
+    got = [(r.position, r.date, r.hour) for r in trends.latest_buckets(series, None).orderBy("position").collect()]
+    ordered = sorted(rows, key=lambda r: (r[0] is None, -(r[0].toordinal() if r[0] else 0), -r[1]))
+    assert got == [(i, d, h) for i, (d, h, _) in enumerate(ordered, start=1)]
