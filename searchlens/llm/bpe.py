@@ -12,7 +12,9 @@ from __future__ import annotations
 import base64
 import functools
 import re
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +26,11 @@ PIECES = regex.compile(SPLIT_PATTERN)
 # Where cutting a text before each space could cut a piece of white space.
 LONG_GAP = re.compile(r"\s (?:\s|\Z)")
 # Entries kept by a task: the first words and prefixes, which hold the frequent ones, stay; others are worked out again.
-CACHED_WORDS = 400_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 250_000
+CACHED_PREFIXES = 150_000
+CACHED_PAIRS = 500_000
+# Ids decoded at once.
+DECODED = 1 << 16
 # Longer pieces are worked through from the left.
 LONG_PIECE = 200
 
@@ -126,42 +131,53 @@ class Prefixes:
         return out[::-1]
 
 
+class _Words(dict):
+    """The packed ids of words: the first ones are kept, others are encoded each time."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        packed = self.encode(word)
+        if len(self) < CACHED_WORDS and len(word) <= LONG_PIECE:
+            self[word] = packed
+        return packed
+
+
 class Encoder:
     """Encodes whole texts: splits them into pieces and keeps recent words, and prefixes that words share."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self._packed = {token: token.to_bytes(4, "little") for token in vocabulary.tokens}
-        self._words: dict[str, bytes] = {}
+        self._words = _Words(self._encode)
         self._prefixes: dict[bytes, tuple[int, bytes]] = {}
 
-    def _prefix(self, data: bytes) -> tuple[int, bytes]:
+    def _encode_piece(self, data: bytes) -> tuple[int, bytes]:
         """The last token and all packed ids of ``data``, from those of its prefixes."""
         known, pairs = self._prefixes, self.vocabulary.pairs
         for start, token in self.vocabulary.last_tokens(data, len(data)):
             if not start:
-                result = token, self._packed[token]
-                break
+                return token, self._packed[token]
             before = data[:start]
-            left, ids = known.get(before) or self._prefix(before)
-            valid = pairs.get(left << 32 | token)
-            if self.vocabulary.valid_pair(left, token) if valid is None else valid:
-                result = token, ids + self._packed[token]
-                break
-        if len(known) < CACHED_WORDS:
-            known[data] = result
-        return result
+            prefix = known.get(before)
+            if prefix is None:
+                prefix = self._encode_piece(before)
+                if len(known) < CACHED_PREFIXES:
+                    known[before] = prefix
+            valid = pairs.get(prefix[0] << 32 | token)
+            if self.vocabulary.valid_pair(prefix[0], token) if valid is None else valid:
+                return token, prefix[1] + self._packed[token]
+        raise ValueError("the vocabulary has no token for a byte")
 
     def _encode(self, word: str) -> bytes:
         packed = b""
         for piece in PIECES.findall(word):
             data = piece.encode()
             if len(data) <= LONG_PIECE:
-                packed += (self._prefixes.get(data) or self._prefix(data))[1]
+                packed += self._encode_piece(data)[1]
             else:
                 packed += b"".join(map(self._packed.__getitem__, Prefixes(self.vocabulary, data).ids()))
-        if len(self._words) < CACHED_WORDS and len(word) <= LONG_PIECE:
-            self._words[word] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
@@ -171,8 +187,27 @@ class Encoder:
         else:
             # No piece spans a space that follows a letter, so words can be looked up whole.
             words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else PIECES.findall(text)
-        known, encode = self._words.get, self._encode
-        return b"".join([known(word) or encode(word) for word in words])
+        return b"".join(map(self._words.__getitem__, words))
+
+
+class Decoder:
+    """Turns packed ids back into bytes, gathered from one table of all tokens."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        tokens = [vocabulary.tokens.get(i, b"") for i in range(max(vocabulary.tokens, default=0) + 1)]
+        self._table = np.frombuffer(b"".join(tokens), np.uint8)
+        self._sizes = np.array([len(token) for token in tokens])
+        self._starts = np.cumsum(self._sizes) - self._sizes
+
+    def decode(self, packed: bytes) -> bytes:
+        out = []
+        for at in range(0, len(packed), 4 * DECODED):
+            ids = np.frombuffer(packed[at : at + 4 * DECODED], "<u4")
+            sizes = self._sizes[ids]
+            ends = np.cumsum(sizes)
+            places = np.arange(ends[-1]) + np.repeat(self._starts[ids] - ends + sizes, sizes)
+            out.append(self._table[places].tobytes())
+        return b"".join(out)
 
 
 @functools.lru_cache(maxsize=2)
@@ -195,8 +230,7 @@ def decode_bpe(ids: Column, tokenizer_dir: str | None = None, vocabulary: str =
     path = f"{tokenizer_folder(tokenizer_dir)}/{vocabulary}"
 
     def make():
-        tokens = load_vocabulary(path).tokens
-        return lambda packed: b"".join(map(tokens.__getitem__, memoryview(packed).cast("I")))
+        return Decoder(load_vocabulary(path)).decode
 
     return each_value(make, "binary", pa.binary())(F.coalesce(ids, F.lit(b"")))
 

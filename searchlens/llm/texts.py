@@ -18,6 +18,9 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+# Results that a task holds before it hands them on.
+ROWS = 512
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -50,7 +53,9 @@ def each_value(make: Callable[[], Callable], result: DataType, arrow_type: pa.Da
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = make()
         for batch in batches:
-            yield pa.array((work(value.as_py()) for value in batch), arrow_type, size=len(batch))
+            for start in range(0, len(batch), ROWS):
+                part = batch.slice(start, ROWS)
+                yield pa.array((work(value.as_py()) for value in part), arrow_type, size=len(part))
 
     return apply
 
