@@ -40,9 +40,12 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the place of personal data; lengths stay the same."""
+    """Put pseudonyms in the place of personal data; ``n_chars`` follows the new text."""
     new = pseudonyms.pseudonymise(_packed(docs), pseudonyms.secret_key(spark))
-    return new.select(F.col("_row").withField("text", F.col("text")).alias("_row")).select("_row.*")
+    row = F.col("_row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return new.select(row.alias("_row")).select("_row.*")
 
 
 def add_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
