@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable
 
 from searchlens.plans import history_jobs, message_jobs, store_jobs, stream_jobs
@@ -33,7 +34,32 @@ def jobs() -> dict[str, Callable]:
     return found
 
 
+def live(argv: list[str]) -> None:
+    """``python -m searchlens live``: the streaming job over a folder of message files."""
+    parser = argparse.ArgumentParser(prog="python -m searchlens live", description="Keep the snapshot stores up to date.")
+    parser.add_argument("source", help="folder that message files arrive in, or the broker's address with --topic")
+    parser.add_argument("folder", help="shared folder of the stores and the checkpoint; the same one resumes")
+    parser.add_argument("--topic", help="read this Kafka topic")
+    parser.add_argument("--max-per-batch", type=int, help="most files, or records of a topic, in a micro-batch")
+    parser.add_argument("--retain", type=int, default=3, help="versions to keep of each store (default 3)")
+    parser.add_argument("--once", action="store_true", help="stop when all present messages are counted")
+    parser.add_argument("--master", help="Spark master URL; by default the session's own")
+    args = parser.parse_args(argv)
+    spark = build_session(args.master, "searchlens-live")
+    trigger = {"availableNow": True} if args.once else None
+    if args.topic:
+        options = {"kafka.bootstrap.servers": args.source, "subscribe": args.topic, "startingOffsets": "earliest"}
+        if args.max_per_batch:
+            options["maxOffsetsPerTrigger"] = str(args.max_per_batch)
+        stream_jobs.run_live(spark, args.source, args.folder, "kafka", options, None, args.retain, trigger)
+    else:
+        stream_jobs.run_live(spark, args.source, args.folder, "parquet", None, args.max_per_batch, args.retain, trigger)
+
+
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["live"]:
+        return live(argv[1:])
     parser = argparse.ArgumentParser(prog="python -m searchlens", description="Run one search-analytics job.")
     parser.add_argument("job", help="job name, one of: " + ", ".join(sorted(jobs())))
     parser.add_argument("tables", help="folder holding the input tables")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 # paragraph separators) and the byte order mark U+FEFF. Spark's own trim()
 # strips ASCII spaces only.
 SPACE_CLASS = r"[\x{0009}-\x{000D}\x{0085}\p{Z}\x{FEFF}]"
-EDGE_SPACE_PATTERN = f"^{SPACE_CLASS}+|{SPACE_CLASS}+$"
+# The look-behind lets a run of inner white space be tried once, not from each of its characters.
+EDGE_SPACE_PATTERN = rf"^{SPACE_CLASS}+|(?<!{SPACE_CLASS}){SPACE_CLASS}+\z"
 
 
 def trim_space(col: Column) -> Column:

@@ -11,14 +11,14 @@ _SECONDS_PER_HOUR = 3600
 _SECONDS_PER_DAY = 86400
 
 # 13 digits: epoch milliseconds (the documented message form).
-EPOCH_MILLIS_PATTERN = r"^[0-9]{13}$"
-# 'yyyy-MM-dd HH:mm:ss' or ISO-8601 with 'T', an optional fraction and an
-# optional 'Z' or numeric offset.
+EPOCH_MILLIS_PATTERN = r"\A[0-9]{13}\z"
+# 'yyyy-MM-dd HH:mm:ss' or ISO-8601 with 'T', optional seconds and fraction
+# and an optional 'Z' or numeric offset in hours or hours and minutes.
 ISO_INSTANT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
+    r"(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+_ZONE_SUFFIX = r"[T ].*(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
 
 def parse_iso_instant(text: Column) -> Column:
@@ -28,7 +28,9 @@ def parse_iso_instant(text: Column) -> Column:
     the result independent of the session time zone.
     """
     zoned = F.when(text.rlike(_ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(zoned))
+    # Spark reads a zone only behind seconds.
+    full = F.regexp_replace(zoned, r"\A(.{11}[0-9]{2}:[0-9]{2})(?=[Z+-])", "$1:00")
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(full))
 
 
 def parse_event_time(text: Column) -> Column:
@@ -72,7 +74,17 @@ def utc_instant(text: str) -> Column:
     return parse_iso_instant(F.lit(text))
 
 
+def utc_wall_time(ts: Column) -> Column:
+    """An instant's date and time in UTC, without a zone.
+
+    Counted from the epoch: by way of the session zone's own clock, the hour
+    that a change from summer time repeats would be ambiguous.
+    """
+    seconds = F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1000000)
+    since = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
+
+
 def iso_utc_text(ts: Column) -> Column:
     """An instant as ISO-8601 UTC text with microseconds and 'Z'."""
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    return F.date_format(utc_wall_time(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import trim_space
+from searchlens.functions.time import utc_wall_time
 
 # Time text of the published messages, as the producer writes it.
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -35,18 +36,13 @@ def recent_searches(history: DataFrame, n: int = 20) -> DataFrame:
     return ranked.select("client_id", F.col("position").cast("int"), "search", "region", "entered_at")
 
 
-def _utc_text(ts: Column) -> Column:
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(utc_wall, MESSAGE_TIME_FORMAT)
-
-
 def publish_search_events(history: DataFrame) -> DataFrame:
     """One keyless JSON message per submission, repeats kept.
 
     ``value`` holds search and region unchanged and both time fields as the
     UTC submit time; null fields are left out of the object.
     """
-    text = _utc_text(F.col("entered_at"))
+    text = F.date_format(utc_wall_time(F.col("entered_at")), MESSAGE_TIME_FORMAT)
     event = F.struct(
         F.col("search").alias("search"),
         F.col("region").alias("region"),

@@ -17,6 +17,12 @@ from searchlens.functions.time import date_utc, hour_utc, parse_event_time
 from searchlens.schemas import MESSAGE_FIELDS
 
 _MALFORMED = "_malformed"
+# Only what the JSON standard allows.
+_STRICT = {
+    "columnNameOfCorruptRecord": _MALFORMED,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 _MEMBER_SCHEMA = StructType([StructField("v", StringType()), StructField(_MALFORMED, StringType())])
 # JSON's insignificant white space.
 _JSON_SPACE = " \t\r\n"
@@ -26,6 +32,19 @@ def _parse_schema(fields: tuple[str, ...]) -> StructType:
     return StructType([StructField(name, StringType()) for name in fields] + [StructField(_MALFORMED, StringType())])
 
 
+def _as_written(value: Column, body: Column, name: str) -> Column:
+    """``value`` with a decimal number as the message has it; the parser would give 1.1 for 1.10 and 100.0 for 1e2.
+
+    Such numbers are looked up in the message: the last one behind the field's
+    name that is as large. Text that merely looks like a number has none.
+    """
+    written = F.regexp_extract_all(body, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    equal = F.filter(written, lambda text: text.try_cast("double") == value.try_cast("double"))
+    return F.when(
+        value.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"), F.coalesce(F.try_element_at(equal, F.lit(-1)), value)
+    ).otherwise(value)
+
+
 def with_decoded(messages: DataFrame, value_col: str = "value", fields: tuple[str, ...] = MESSAGE_FIELDS) -> DataFrame:
     """Add the event ``fields`` and a ``decodable`` flag to each message row.
 
@@ -39,7 +58,7 @@ def with_decoded(messages: DataFrame, value_col: str = "value", fields: tuple[st
     text = value.cast("string")
     staged = messages.withColumns(
         {
-            "_event": F.from_json(text, _parse_schema(fields), {"columnNameOfCorruptRecord": _MALFORMED}),
+            "_event": F.from_json(text, _parse_schema(fields), _STRICT),
             "_body": F.trim(text, F.lit(_JSON_SPACE)),
         }
     )
@@ -63,15 +82,14 @@ def with_decoded(messages: DataFrame, value_col: str = "value", fields: tuple[st
             (F.locate("}", body) == F.length(body))
             | (
                 (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
-                & F.from_json(
-                    F.concat(F.lit('{"v":'), body, F.lit("}")), _MEMBER_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED}
-                ).getField(_MALFORMED).isNull()
+                & F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), _MEMBER_SCHEMA, _STRICT)
+                .getField(_MALFORMED).isNull()
             )
         )
     )
     flagged = staged.withColumn("decodable", F.coalesce(decodable, F.lit(False)))
     return flagged.withColumns(
-        {name: F.when(F.col("decodable"), event.getField(name)) for name in fields}
+        {name: F.when(F.col("decodable"), _as_written(event.getField(name), body, name)) for name in fields}
     ).drop("_event", "_body")
 
 

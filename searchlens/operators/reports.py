@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from searchlens.operators.rankings import top_k
 from searchlens.operators.snapshots import scalar_row, snapshot_total
 
-# Figures are rounded to this many decimals so that they do not depend on
-# the order in which partial sums of doubles are combined.
-AVG_DECIMALS = 9
-
 
 def totals_by(stats: DataFrame, key: str) -> DataFrame:
     """Counts summed per key as ``total_count``; a null key is a group."""
@@ -29,15 +25,20 @@ def total_for_term(snapshot: DataFrame, term: str) -> DataFrame:
     return totals_by(snapshot.where(F.col("search") == F.lit(term)), "search")
 
 
-def avg_per_batch_value(stats: DataFrame) -> DataFrame:
-    """One row, ``value``: mean count within each batch, then the unweighted mean of those means."""
-    per_batch = stats.groupBy("batch_id").agg(F.avg("count").alias("_mean"))
-    return per_batch.agg(F.round(F.avg("_mean"), AVG_DECIMALS).alias("value"))
+def batch_figures(stats: DataFrame) -> DataFrame:
+    """One row from one pass over all versions: ``rows``, ``batches`` and ``mean``.
+
+    ``mean`` is the mean count within each batch, then the unweighted mean of those means.
+    """
+    per_batch = stats.groupBy("batch_id").agg(F.avg("count").alias("_mean"), F.count(F.lit(1)).alias("_rows"))
+    return per_batch.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("batches"), F.avg("_mean").alias("mean")
+    )
 
 
 def avg_per_batch(stats: DataFrame) -> DataFrame:
     """``overall_avg``: the unweighted mean of per-batch mean counts; null when empty."""
-    return avg_per_batch_value(stats).select(F.col("value").cast("double").alias("overall_avg"))
+    return batch_figures(stats).select(F.col("mean").alias("overall_avg"))
 
 
 def distinct_value(stats: DataFrame, key: str) -> DataFrame:
@@ -54,12 +55,18 @@ def row_count(stats: DataFrame) -> DataFrame:
     return stats.agg(F.count(F.lit(1)).cast("long").alias("value"))
 
 
+def snapshot_figures(snapshot: DataFrame, total: str, keys: str) -> DataFrame:
+    """One row from one pass over a snapshot: the sum of its counts as ``total`` and its rows as ``keys``."""
+    return snapshot.agg(
+        F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias(total), F.count(F.lit(1)).cast("long").alias(keys)
+    )
+
+
 def summary(search_snap: DataFrame, region_snap: DataFrame) -> DataFrame:
     """Headline figures: total searches, unique terms, unique regions, is_active."""
     row = scalar_row(
         {
-            "total_searches": snapshot_total(search_snap),
-            "unique_terms": row_count(search_snap),
+            ("total_searches", "unique_terms"): snapshot_figures(search_snap, "total_searches", "unique_terms"),
             "unique_regions": row_count(region_snap),
         }
     )
@@ -74,19 +81,28 @@ def batch_overview(
     Row counts, distinct counts, batch count and the average read the stores
     as stored (every version); the totals read the newest snapshots.
     """
-    return scalar_row(
+    figures = batch_figures(search_stats).toDF("search_rows", "batch_count", "overall_avg")
+    row = scalar_row(
         {
-            "search_rows": row_count(search_stats),
+            ("search_rows", "batch_count", "overall_avg"): figures,
             "region_rows": row_count(region_stats),
             "unique_terms": distinct_value(search_stats, "search"),
             "unique_regions": distinct_value(region_stats, "region"),
             "search_total": snapshot_total(search_snap),
             "region_total": snapshot_total(region_snap),
-            "batch_count": distinct_value(search_stats, "batch_id"),
-            "overall_avg": avg_per_batch_value(search_stats),
         },
         doubles=("overall_avg",),
     )
+    return row.select(
+        "search_rows",
+        "region_rows",
+        "unique_terms",
+        "unique_regions",
+        "search_total",
+        "region_total",
+        "batch_count",
+        "overall_avg",
+    )
 
 
 def grand_total(search_snap: DataFrame, region_snap: DataFrame) -> DataFrame:

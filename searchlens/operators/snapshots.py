@@ -28,12 +28,16 @@ def newest_snapshot(stats: DataFrame, *keys: str) -> DataFrame:
 
     Columns: the keys, ``count`` and ``batch_id``. A null key is a key.
     """
-    return (
-        newest_version(stats)
-        .groupBy(*keys, "batch_id")
-        .agg(F.max("count").alias("count"))
-        .select(*keys, "count", "batch_id")
-    )
+    # Grouped by the keys alone, so that a later grouping by them needs no second shuffle.
+    newest = newest_version(stats).groupBy(*keys).agg(F.max("count").alias("count"), F.max("batch_id").alias("batch_id"))
+    return newest.select(*keys, "count", "batch_id")
+
+
+def newest_written(stats: DataFrame, key: str = "search") -> DataFrame:
+    """The newest snapshot with ``written_at``, the instant (read from ``updated_at``) of each key's last write."""
+    written = F.max(parse_iso_instant(F.col("updated_at"))).alias("written_at")
+    newest = newest_version(stats).groupBy(key).agg(F.max("count").alias("count"), F.max("batch_id").alias("batch_id"), written)
+    return newest.select(key, "count", "batch_id", "written_at")
 
 
 def with_time_keys(time_stats: DataFrame) -> DataFrame:
@@ -84,25 +88,34 @@ def snapshot_total(snapshot: DataFrame) -> DataFrame:
     return snapshot.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("value"))
 
 
-def scalar_row(parts: dict[str, DataFrame], doubles: tuple[str, ...] = ()) -> DataFrame:
-    """Put several one-row, one-column (``value``) aggregates side by side.
+def scalar_row(parts: dict[str | tuple[str, ...], DataFrame], doubles: tuple[str, ...] = ()) -> DataFrame:
+    """Put several one-row aggregates side by side.
 
-    The parts are stacked with a union and folded by one tiny aggregation,
-    so no join is needed; each part keeps its own partial aggregation.
+    A part is named by its figure, in column ``value``, or by a tuple of
+    columns if it has several. The parts are stacked with a union and folded
+    by one tiny aggregation, so no join is needed; each part keeps its own
+    partial aggregation.
     Names in ``doubles`` come out as double, the rest as bigint.
     """
     tall = None
-    for name, part in parts.items():
-        piece = part.select(
-            F.lit(name).alias("_metric"),
-            F.col("value").cast("long").alias("_long"),
-            F.col("value").cast("double").alias("_double"),
-        )
+    names = []
+    for key, part in parts.items():
+        figures = {key: "value"} if isinstance(key, str) else {name: name for name in key}
+        names += figures
+        rows = [
+            F.struct(
+                F.lit(name).alias("_metric"),
+                F.col(column).cast("long").alias("_long"),
+                F.col(column).cast("double").alias("_double"),
+            )
+            for name, column in figures.items()
+        ]
+        piece = part.select(F.inline(F.array(*rows)))
         tall = piece if tall is None else tall.unionByName(piece)
     return tall.agg(
         *[
             F.max(F.when(F.col("_metric") == name, F.col("_double" if name in doubles else "_long"))).alias(name)
-            for name in parts
+            for name in names
         ]
     )
 

@@ -22,7 +22,10 @@ DEFAULT_AS_OF = "2024-01-30 23:59:59"
 def _as_of_column(as_of: str | Column | None) -> Column:
     if as_of is None:
         return F.current_timestamp()
-    return utc_instant(as_of) if isinstance(as_of, str) else as_of
+    if isinstance(as_of, str):
+        datetime.datetime.strptime(as_of, "%Y-%m-%d %H:%M:%S")  # a ValueError, where Spark would give null
+        return utc_instant(as_of)
+    return as_of
 
 
 def day_window(as_of: str, days: int = 7) -> tuple[datetime.datetime, datetime.datetime]:

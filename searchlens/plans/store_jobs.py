@@ -12,7 +12,6 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.functions.time import parse_iso_instant
 from searchlens.operators import rankings, reports, snapshots, trends
 from searchlens.plans.message_jobs import daily_trend_sql, leaderboard_sql
 from searchlens.schemas import REPORT_SCHEMA
@@ -65,13 +64,7 @@ TIME_NEWEST_SQL = "WITH " + NEWEST_TIME_SNAPSHOT_SQL
 
 def newest_search_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """The term store as its newest complete version, replayed copies removed."""
-    stats = read_stats(spark, base_dir, "search_stats").withColumn(
-        "written_at", parse_iso_instant(F.col("updated_at"))
-    )
-    newest = snapshots.newest_version(stats)
-    return newest.groupBy("search", "batch_id").agg(
-        F.max("count").alias("count"), F.max("written_at").alias("written_at")
-    ).select("search", "count", "batch_id")
+    return snapshots.newest_written(read_stats(spark, base_dir, "search_stats")).drop("written_at")
 
 
 NEWEST_SEARCH_SNAPSHOT_SQL = SEARCH_NEWEST_SQL + """
@@ -266,7 +259,7 @@ def avg_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 AVG_PER_BATCH_SQL = f"""
-SELECT round(avg(batch_mean), {reports.AVG_DECIMALS}) AS overall_avg
+SELECT avg(batch_mean) AS overall_avg
 FROM (SELECT batch_id, avg(count) AS batch_mean FROM search_stats GROUP BY batch_id)
 """
 
@@ -487,7 +480,7 @@ SELECT (SELECT count(*) FROM search_stats) AS search_rows,
        CAST(coalesce((SELECT sum(count) FROM search_newest), 0) AS BIGINT) AS search_total,
        CAST(coalesce((SELECT sum(count) FROM region_newest), 0) AS BIGINT) AS region_total,
        (SELECT count(*) FROM (SELECT DISTINCT batch_id FROM search_stats)) AS batch_count,
-       (SELECT round(avg(m), {reports.AVG_DECIMALS})
+       (SELECT avg(m)
           FROM (SELECT avg(count) AS m FROM search_stats GROUP BY batch_id)) AS overall_avg
 """
 

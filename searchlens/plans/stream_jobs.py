@@ -51,42 +51,72 @@ EVENT_HOUR_SCHEMA = StructType(
 )
 
 
-def _stream_events(spark: SparkSession, base_dir: str, fields: tuple[str, ...]) -> DataFrame:
-    raw = read_message_stream(spark, table_path(base_dir, "search_messages"))
+def _stream_events(
+    spark: SparkSession, base_dir: str, fields: tuple[str, ...], max_files_per_trigger: int | None
+) -> DataFrame:
+    source = table_path(base_dir, "search_messages")
+    raw = read_message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     return decode_messages(raw, keep=("ingest_ts",), fields=fields)
 
 
+def run_live(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    retain: int = 3,
+    trigger: dict | None = None,
+) -> None:
+    """Keep the term, region and hour stores under ``folder`` up to date until a query ends or fails.
+
+    ``source`` is a folder of message files; with ``fmt="kafka"``, ``options``
+    name the topic. ``folder`` also holds the checkpoint, so the same call
+    resumes. Each store keeps its newest ``retain`` versions of this run.
+    """
+    raw = read_message_stream(spark, source, fmt, options, max_files_per_trigger)
+    queries = start_pipeline(raw, PipelineStores(spark, f"{folder}/store", retain), f"{folder}/checkpoint", trigger)
+    await_queries(queries, drain="availableNow" in (trigger or {}))
+
+
 def _run(*queries) -> None:
     await_queries(list(queries), drain=True)
 
 
-def stream_search_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_search_counts(
+    spark: SparkSession, base_dir: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running count per term kept as a versioned snapshot by a restartable stream."""
-    root = job_folder(spark, "stream_search_counts")
+    root = folder or job_folder(spark, "stream_search_counts")
     stores = PipelineStores(spark, f"{root}/store")
-    _run(start_search_query(_stream_events(spark, base_dir, TERM_FIELDS), stores, f"{root}/checkpoint", DRAIN))
+    _run(start_search_query(_stream_events(spark, base_dir, TERM_FIELDS, max_files_per_trigger), stores, f"{root}/checkpoint", DRAIN))
     return stores.search.read_newest().select("search", "count")
 
 
 STREAM_SEARCH_COUNTS_SQL = SEARCH_COUNTS_SQL
 
 
-def stream_region_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_region_counts(
+    spark: SparkSession, base_dir: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running count per region (null region a row) kept as a versioned snapshot."""
-    root = job_folder(spark, "stream_region_counts")
+    root = folder or job_folder(spark, "stream_region_counts")
     stores = PipelineStores(spark, f"{root}/store")
-    _run(start_region_query(_stream_events(spark, base_dir, TERM_REGION_FIELDS), stores, f"{root}/checkpoint", DRAIN))
+    _run(start_region_query(_stream_events(spark, base_dir, TERM_REGION_FIELDS, max_files_per_trigger), stores, f"{root}/checkpoint", DRAIN))
     return stores.region.read_newest().select("region", "count")
 
 
 STREAM_REGION_COUNTS_SQL = REGION_COUNTS_SQL
 
 
-def stream_time_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_time_counts(
+    spark: SparkSession, base_dir: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running count per arrival (date, hour), stored as a sparse hourly snapshot."""
-    root = job_folder(spark, "stream_time_counts")
+    root = folder or job_folder(spark, "stream_time_counts")
     stores = PipelineStores(spark, f"{root}/store")
-    _run(start_time_query(_stream_events(spark, base_dir, TERM_FIELDS), stores, f"{root}/checkpoint", DRAIN, "ingest_ts"))
+    _run(start_time_query(_stream_events(spark, base_dir, TERM_FIELDS, max_files_per_trigger), stores, f"{root}/checkpoint", DRAIN, "ingest_ts"))
     stored = stores.time.read_newest()
     return stored.select(F.to_date("date", "yyyy-MM-dd").alias("date"), "hour", "count")
 
@@ -94,20 +124,24 @@ def stream_time_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 STREAM_TIME_COUNTS_SQL = TIME_COUNTS_SQL
 
 
-def live_processing_hour_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def live_processing_hour_counts(
+    spark: SparkSession, base_dir: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The live job's hour buckets, taken from the wall clock as each micro-batch runs."""
-    root = job_folder(spark, "live_processing_hour_counts")
+    root = folder or job_folder(spark, "live_processing_hour_counts")
     stores = PipelineStores(spark, f"{root}/store")
-    _run(start_time_query(_stream_events(spark, base_dir, TERM_FIELDS), stores, f"{root}/checkpoint", DRAIN, None))
+    _run(start_time_query(_stream_events(spark, base_dir, TERM_FIELDS, max_files_per_trigger), stores, f"{root}/checkpoint", DRAIN, None))
     stored = stores.time.read_newest()
     return stored.select(F.to_date("date", "yyyy-MM-dd").alias("date"), "hour", "count")
 
 
-def stream_event_time_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_event_time_counts(
+    spark: SparkSession, base_dir: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running count per event-time hour; no watermark, so late messages count in their hour."""
-    root = job_folder(spark, "stream_event_time_counts")
+    root = folder or job_folder(spark, "stream_event_time_counts")
     store = SnapshotStore(spark, f"{root}/store", "event_time_stats", EVENT_HOUR_SCHEMA)
-    hourly = counts.event_hour_counts(_stream_events(spark, base_dir, TERM_SENT_FIELDS))
+    hourly = counts.event_hour_counts(_stream_events(spark, base_dir, TERM_SENT_FIELDS, max_files_per_trigger))
     _run(start_snapshot_query(hourly, store, ("event_hour",), f"{root}/checkpoint", DRAIN))
     return store.read_newest().select("event_hour", "count")
 
@@ -119,11 +153,15 @@ FROM timed GROUP BY 1
 """
 
 
-def search_analytics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def search_analytics_stream(
+    spark: SparkSession, base_dir: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The whole streaming job, drained, summarised from its three stores."""
-    root = job_folder(spark, "search_analytics_stream")
+    root = folder or job_folder(spark, "search_analytics_stream")
     stores = PipelineStores(spark, f"{root}/store")
-    raw = read_message_stream(spark, table_path(base_dir, "search_messages"))
+    raw = read_message_stream(
+        spark, table_path(base_dir, "search_messages"), max_files_per_trigger=max_files_per_trigger
+    )
     await_queries(start_pipeline(raw, stores, f"{root}/checkpoint", DRAIN, "ingest_ts"), drain=True)
     return reports.summary(stores.search.read_newest(), stores.region.read_newest())
 
@@ -137,11 +175,15 @@ FROM valid
 """
 
 
-def search_analytics_shared_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def search_analytics_shared_stream(
+    spark: SparkSession, base_dir: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The three stores from one query (grouping sets), drained, summarised like the three-query job."""
-    root = job_folder(spark, "search_analytics_shared_stream")
+    root = folder or job_folder(spark, "search_analytics_shared_stream")
     stores = PipelineStores(spark, f"{root}/store")
-    raw = read_message_stream(spark, table_path(base_dir, "search_messages"))
+    raw = read_message_stream(
+        spark, table_path(base_dir, "search_messages"), max_files_per_trigger=max_files_per_trigger
+    )
     await_queries([start_shared_pipeline(raw, stores, f"{root}/checkpoint", DRAIN, "ingest_ts")], drain=True)
     return reports.summary(stores.search.read_newest(), stores.region.read_newest())
 
@@ -149,11 +191,13 @@ def search_analytics_shared_stream(spark: SparkSession, base_dir: str) -> DataFr
 SEARCH_ANALYTICS_SHARED_STREAM_SQL = SEARCH_ANALYTICS_STREAM_SQL
 
 
-def stream_search_counts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_search_counts_upsert(
+    spark: SparkSession, base_dir: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Update-mode term counts merged into a keyed table: search, count, last changing batch."""
-    root = job_folder(spark, "stream_search_counts_upsert")
+    root = folder or job_folder(spark, "stream_search_counts_upsert")
     table = KeyedTable(spark, f"{root}/table", "search")
-    changed = counts.search_counts(_stream_events(spark, base_dir, TERM_FIELDS))
+    changed = counts.search_counts(_stream_events(spark, base_dir, TERM_FIELDS, max_files_per_trigger))
     _run(start_upsert_query(changed, table, f"{root}/checkpoint", DRAIN))
     return table.read()
 

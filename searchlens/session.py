@@ -50,13 +50,16 @@ def storage_root(spark: SparkSession) -> str:
 
     It is ``spark.checkpoint.dir`` of the session (or the folder given to
     ``SparkContext.setCheckpointDir``), a location every executor reaches.
-    When neither is set, a folder under the SQL warehouse (shared storage
-    as well) becomes the session's checkpoint folder.
+    When neither is set, a folder under the SQL warehouse becomes the session's
+    checkpoint folder, unless that is a local folder and the master is not:
+    each executor would then write to its own disk.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("file:", "/")) and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(f"{warehouse.rstrip('/')}/searchlens-checkpoints")
         root = sc.getCheckpointDir()
     return root.rstrip("/")

@@ -11,9 +11,10 @@ written when one of its attempts carries that marker. So:
 
 * a reader never sees a half-written version, and running readers keep
   their version while a newer one is written;
-* a replayed micro-batch finds its version complete and writes nothing;
-* a crashed attempt is ignored and a later one supersedes it; nothing is
-  ever deleted or overwritten in place.
+* a replayed micro-batch writes its version again, as a newer attempt that
+  supersedes the first; a crashed attempt has no marker and is ignored;
+* nothing is overwritten in place. A store with ``retain`` set removes
+  superseded versions, of those that the same object wrote.
 
 Only directory listings pass through the driver; rows go from executors
 straight to storage.
@@ -21,13 +22,16 @@ straight to storage.
 
 from __future__ import annotations
 
+import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_SUCCESS = "_SUCCESS"
+# Written after Spark has committed all files of an attempt. Spark's own marker
+# can be turned off by a cluster setting.
+_COMPLETE = "_COMPLETE"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -43,19 +47,36 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
+def _mark_complete(spark: SparkSession, path: str) -> None:
+    fs, jpath = _hadoop_fs(spark, f"{path}/{_COMPLETE}")
+    fs.create(jpath).close()
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.delete(jpath, True)
+
+
 @dataclass(frozen=True)
 class SnapshotStore:
-    """One versioned table of a snapshot store."""
+    """One versioned table of a snapshot store.
+
+    With ``retain``, every write removes the older versions that this object
+    wrote, but for the newest ``retain``: the last for readers to come, the
+    others for readers still at work.
+    """
 
     spark: SparkSession
     root: str
     table: str
     table_schema: StructType  # schema as read, batch_id included
+    retain: int | None = None
+    _written: list[tuple[int, str]] = field(default_factory=list, init=False, compare=False, repr=False)
 
     @property
     def schema(self) -> StructType:
@@ -71,9 +92,9 @@ class SnapshotStore:
 
     def _complete_attempt(self, batch_id: int) -> str | None:
         version = self._version_path(batch_id)
-        attempts = sorted(a for a in _list_dirs(self.spark, version) if a.startswith("attempt="))
+        attempts = sorted((a for a in _list_dirs(self.spark, version) if a.startswith("attempt=")), reverse=True)
         for attempt in attempts:
-            if _exists(self.spark, f"{version}/{attempt}/{_SUCCESS}"):
+            if path_exists(self.spark, f"{version}/{attempt}/{_COMPLETE}"):
                 return f"{version}/{attempt}"
         return None
 
@@ -99,17 +120,29 @@ class SnapshotStore:
     def is_complete(self, batch_id: int) -> bool:
         return self._complete_attempt(batch_id) is not None
 
-    def write_version(self, rows: DataFrame, batch_id: int) -> bool:
-        """Write ``rows`` as version ``batch_id`` unless that version is already complete.
+    def write_version(self, rows: DataFrame, batch_id: int, replace: bool = False) -> bool:
+        """Write ``rows`` as version ``batch_id``; a complete one stays unless ``replace`` is set.
 
-        Returns True when a new version was written.
+        Returns True when a version was written.
         """
-        if self.is_complete(batch_id):
+        if not replace and self.is_complete(batch_id):
             return False
-        target = f"{self._version_path(batch_id)}/attempt={uuid.uuid4().hex}"
+        target = f"{self._version_path(batch_id)}/attempt={time.time_ns():020d}-{uuid.uuid4().hex}"
         rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(target)
+        _mark_complete(self.spark, target)
+        self._written.append((batch_id, target))
+        if self.retain is not None:
+            self.remove_superseded(self.retain)
         return True
 
+    def remove_superseded(self, keep: int) -> None:
+        """Remove what this object wrote, except for the newest attempts of its ``keep`` largest batch ids."""
+        newest = {batch_id: target for batch_id, target in self._written}
+        kept = {newest[batch_id] for batch_id in sorted(newest)[-keep:]} if keep else set()
+        for written in [w for w in self._written if w[1] not in kept]:
+            _remove(self.spark, written[1])
+            self._written.remove(written)
+
     def _read(self, paths: list[str]) -> DataFrame:
         full = self.table_schema
         if not paths:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,27 +15,28 @@ from searchlens.operators import counts
 from searchlens.operators.messages import decode_messages, valid_searches, with_time_bucket
 from searchlens.schemas import REGION_STATS_SCHEMA, SEARCH_STATS_SCHEMA, TERM_REGION_FIELDS, TIME_STATS_SCHEMA
 from searchlens.sources.snapshot_store import SnapshotStore
-from searchlens.streaming.snapshots import date_as_text, stamp_snapshot, start_snapshot_query
+from searchlens.streaming.snapshots import date_as_text, require_same_run, stamp_snapshot, start_snapshot_query
 
 
 @dataclass(frozen=True)
 class PipelineStores:
-    """The three snapshot stores of one pipeline under ``root``."""
+    """The three snapshot stores of one pipeline under ``root``; ``retain`` as in :class:`SnapshotStore`."""
 
     spark: SparkSession
     root: str
+    retain: int | None = None
 
-    @property
+    @cached_property
     def search(self) -> SnapshotStore:
-        return SnapshotStore(self.spark, self.root, "search_stats", SEARCH_STATS_SCHEMA)
+        return SnapshotStore(self.spark, self.root, "search_stats", SEARCH_STATS_SCHEMA, self.retain)
 
-    @property
+    @cached_property
     def region(self) -> SnapshotStore:
-        return SnapshotStore(self.spark, self.root, "region_stats", REGION_STATS_SCHEMA)
+        return SnapshotStore(self.spark, self.root, "region_stats", REGION_STATS_SCHEMA, self.retain)
 
-    @property
+    @cached_property
     def time(self) -> SnapshotStore:
-        return SnapshotStore(self.spark, self.root, "time_stats", TIME_STATS_SCHEMA)
+        return SnapshotStore(self.spark, self.root, "time_stats", TIME_STATS_SCHEMA, self.retain)
 
 
 def _largest_first(key: str) -> list[Column]:
@@ -142,18 +144,15 @@ def shared_sink(stores: PipelineStores) -> Callable[[DataFrame, int], None]:
     ]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        pending = [t for t in targets if not t[0].is_complete(batch_id)]
-        if not pending:
-            return
         # Up to four actions on one micro-batch result: keep it.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if batch.isEmpty():
                 return
-            for store, (keys, grouping), prepare in pending:
+            for store, (keys, grouping), prepare in targets:
                 rows = batch.where(F.col("grouping") == grouping).select(*keys, "count")
                 rows = prepare(rows) if prepare else rows
-                store.write_version(stamp_snapshot(rows, batch_id, keys), batch_id)
+                store.write_version(stamp_snapshot(rows, batch_id, keys), batch_id, replace=True)
         finally:
             batch.unpersist()
 
@@ -174,6 +173,8 @@ def start_shared_pipeline(
     complete-mode aggregation and writes the three store versions under its
     one batch id. Prefer it when reading and decoding messages dominate.
     """
+    for store in (stores.search, stores.region, stores.time):
+        require_same_run(store, f"{checkpoint}/shared")
     events = decode_messages(raw, keep=("ingest_ts",), fields=TERM_REGION_FIELDS)
     return (
         shared_counts(events, time)
@@ -185,9 +186,4 @@ def start_shared_pipeline(
     )
 
 
-def event_hour_stats(events: DataFrame) -> DataFrame:
-    """Running count per event-time hour; with no watermark, late events still count."""
-    return counts.event_hour_counts(events)
-
-
 __all__ = ["PipelineStores", "start_pipeline", "start_shared_pipeline"]

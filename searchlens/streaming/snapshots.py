@@ -4,8 +4,8 @@ Each query runs in complete mode and hands every micro-batch to
 ``foreachBatch``. A non-empty result becomes version ``batch_id`` of its
 store (see :mod:`searchlens.sources.snapshot_store`); an empty one leaves the
 previous version in place. The checkpoint keeps the running counts and the
-batch ids, so a restart resumes both, and a replayed micro-batch finds its
-version complete and writes nothing.
+batch ids, so a restart resumes both. A replayed micro-batch always runs, as
+Spark has to rebuild its running counts, and writes its version again.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchlens.functions.time import iso_utc_text
-from searchlens.sources.snapshot_store import SnapshotStore
+from searchlens.sources.snapshot_store import SnapshotStore, path_exists
 
 
 def stamp_snapshot(counts: DataFrame, batch_id: int, keys: Sequence[str], now: Column | None = None) -> DataFrame:
@@ -49,8 +49,6 @@ def snapshot_sink(
     """The ``foreachBatch`` function writing each non-empty result as a version."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if store.is_complete(batch_id):
-            return
         # The callback runs several actions; keep the micro-batch result.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -60,13 +58,23 @@ def snapshot_sink(
                 ordered = batch.orderBy(*preview_order) if preview_order else batch
                 ordered.show(preview_rows, truncate=False)
             rows = prepare(batch) if prepare else batch
-            store.write_version(stamp_snapshot(rows, batch_id, keys), batch_id)
+            store.write_version(stamp_snapshot(rows, batch_id, keys), batch_id, replace=True)
         finally:
             batch.unpersist()
 
     return write
 
 
+def require_same_run(store: SnapshotStore, checkpoint: str) -> None:
+    """Raise ``ValueError`` if ``store`` has versions but ``checkpoint``, which would number them, is new.
+
+    A new checkpoint counts from zero, so its versions would mix with those of
+    an earlier run.
+    """
+    if not path_exists(store.spark, f"{checkpoint}/offsets") and store.newest_complete_version() is not None:
+        raise ValueError(f"{store.path} holds versions of another run; resume its checkpoint or use a new store")
+
+
 def start_snapshot_query(
     counts: DataFrame,
     store: SnapshotStore,
@@ -85,6 +93,7 @@ def start_snapshot_query(
     backfills and tests. ``preview_rows`` above 0 prints that many rows of
     each micro-batch result, in ``preview_order``, untruncated.
     """
+    require_same_run(store, checkpoint)
     writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(snapshot_sink(store, keys, prepare, preview_rows, preview_order))

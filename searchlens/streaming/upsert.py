@@ -5,13 +5,15 @@ runs in update mode, so a micro-batch emits only the keys it changed, with
 their new running totals. Those rows are appended as change version
 ``batch_id``; the keyed table is the newest row per key (merge on read),
 and every ``compact_every`` batches the merged table is written as a base
-version, so a reader merges one base and a few recent changes. Replays find
-their version complete and write nothing; no watermark, so nothing is late.
+version, so a reader merges one base and a few recent changes. A replayed
+micro-batch writes its changes again; no watermark, so nothing is late. With
+``retain``, changes and bases that a newer base covers are removed.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from searchlens.sources.snapshot_store import SnapshotStore
+from searchlens.streaming.snapshots import require_same_run
 
 
 def _schema(key: str) -> StructType:
@@ -40,21 +43,25 @@ class KeyedTable:
     root: str
     key: str = "search"
     compact_every: int = 10
+    retain: int | None = None
 
-    @property
+    @cached_property
     def changes(self) -> SnapshotStore:
         return SnapshotStore(self.spark, self.root, "changes", _schema(self.key))
 
-    @property
+    @cached_property
     def bases(self) -> SnapshotStore:
-        return SnapshotStore(self.spark, self.root, "base", _schema(self.key))
+        return SnapshotStore(self.spark, self.root, "base", _schema(self.key), self.retain)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Merge the changed keys of micro-batch ``batch_id`` (key, count)."""
         rows = changed.select(self.key, "count", F.lit(int(batch_id)).cast("long").alias("changed_in"))
-        self.changes.write_version(rows, batch_id)
+        self.changes.write_version(rows, batch_id, replace=True)
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.bases.write_version(self._merged(upto=batch_id).drop("batch_id"), batch_id)
+            self.bases.write_version(self._merged(upto=batch_id).drop("batch_id"), batch_id, replace=True)
+            if self.retain is not None:
+                # Readers at work may hold the changes since the last base but one.
+                self.changes.remove_superseded(self.retain * self.compact_every)
 
     def _merged(self, upto: int | None = None) -> DataFrame:
         base = self.bases.newest_complete_version(upto)
@@ -87,14 +94,10 @@ def start_upsert_query(
 ) -> StreamingQuery:
     """Start an update-mode query merging changed running totals into ``table``."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.changes.is_complete(batch_id):
-            return
-        table.upsert(batch, batch_id)
-
+    require_same_run(table.changes, checkpoint)
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        .foreachBatch(table.upsert)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
         .start()

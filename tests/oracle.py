@@ -21,7 +21,8 @@ def duckdb_over(base_dir: str) -> duckdb.DuckDBPyConnection:
 def _normal(value):
     if isinstance(value, datetime.datetime):
         return value.astimezone(datetime.timezone.utc) if value.tzinfo else value.replace(tzinfo=datetime.timezone.utc)
-    return value
+    # Sums of doubles depend on their order in the last digits.
+    return float(f"{value:.12g}") if isinstance(value, float) else value
 
 
 def normal_rows(table) -> list[tuple]:

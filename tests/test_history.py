@@ -79,3 +79,27 @@ def test_published_messages_decode_back(spark, request, folder):
         | (F.col("timestamp") != text) | (F.col("current_ts") != text)
     )
     assert wrong.count() == 0
+
+
+def test_utc_text_in_the_hour_that_summer_time_repeats(spark):
+    from searchlens.functions.time import iso_utc_text
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        instant = F.timestamp_seconds(F.lit(1730626200))  # 2024-11-03 09:30 UTC, the second 01:30 there
+        assert spark.range(1).select(iso_utc_text(instant)).first()[0] == "2024-11-03T09:30:00.000000Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_trimming_long_inner_space_is_fast(spark):
+    import time
+
+    from searchlens.functions.text import trim_space
+
+    text = " a" + " " * 40_000 + "b \n"
+    frame = spark.createDataFrame([(text,)], "t string")
+    start = time.perf_counter()
+    assert frame.select(trim_space(F.col("t"))).first()[0] == text.strip()
+    assert time.perf_counter() - start < 3

@@ -6,11 +6,12 @@ import datetime
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from searchlens.operators import messages
+from searchlens.operators import messages, snapshots
 from searchlens.plans import store_jobs, stream_jobs
-from searchlens.sources.tables import read_messages
+from searchlens.sources.tables import read_messages, read_stats
 
 
 def _newest(path: str, key: str) -> dict:
@@ -84,3 +85,14 @@ def test_approx_distinct_terms_on_odd_tables(spark, odd):
     exact = {day: len(found) for day, found in terms.items()}
     assert set(got) == set(exact)
     assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def test_unreadable_clock_is_an_error(spark, sf0001):
+    with pytest.raises(ValueError):
+        store_jobs.daily_trend(spark, sf0001, as_of="2024-01-30")
+
+
+def test_typed_write_instant_of_the_newest_snapshot(spark, sf0001):
+    newest = snapshots.newest_written(read_stats(spark, sf0001, "search_stats"))
+    assert dict(newest.dtypes)["written_at"] == "timestamp"
+    assert newest.where("written_at is null").count() == 0

@@ -113,12 +113,23 @@ def test_event_time_does_not_depend_on_session_zone(spark):
     assert shifted == int(datetime.datetime(2024, 1, 15, 14, 30, tzinfo=UTC).timestamp())
 
 
+class _Written:
+    """A decimal number as it was written."""
+
+    def __init__(self, text):
+        self.text = text
+
+
+def _not_json(name):
+    raise ValueError(name)
+
+
 def _python_decode(value):
     """Brute-force decoder written with the standard library."""
     if value is None:
         return (None,) * 4
     try:
-        obj = json.loads(value.decode("utf-8"))
+        obj = json.loads(value.decode("utf-8"), parse_constant=_not_json, parse_float=_Written)
     except (UnicodeDecodeError, ValueError):
         return (None,) * 4
     if not isinstance(obj, dict):
@@ -128,7 +139,7 @@ def _python_decode(value):
         v = obj.get(name)
         if v is None or isinstance(v, str):
             return v
-        return json.dumps(v)
+        return v.text if isinstance(v, _Written) else json.dumps(v)
 
     return tuple(field(n) for n in ("search", "region", "current_ts", "timestamp"))
 
@@ -255,7 +266,7 @@ def test_narrow_decoding_on_fixture(fixture_messages):
 
 # Made-up message texts: objects with tricky string values, glued to stray
 # brackets, commas and second values, so that most are not one JSON object.
-FIELD_VALUES = st.sampled_from(['"a"', '"b}"', '"c]"', '"d\\"}"', "5", "null", "true", '"\\u00e7"'])
+FIELD_VALUES = st.sampled_from(['"a"', '"b}"', '"c]"', '"d\\"}"', "5", "null", "true", '"\\u00e7"', "1.10", "1e2", "NaN", "'a'"])
 OBJECTS = st.lists(
     st.tuples(st.sampled_from(["search", "region", "extra", "Search"]), FIELD_VALUES), max_size=3
 ).map(lambda members: "{" + ",".join(f'"{k}":{v}' for k, v in members) + "}")
@@ -269,3 +280,29 @@ def test_decoding_glued_texts_matches_brute_force(spark, texts):
     frame = spark.createDataFrame(rows, "topic string, partition int, offset bigint, ingest_ts timestamp, value binary")
     got = [tuple(r)[2:] for r in messages.decode_messages(frame).orderBy("offset").collect()]
     assert got == [_python_decode(t.encode()) for t in texts]
+
+
+def test_only_standard_json_decodes_and_numbers_keep_their_text(spark):
+    # Made-up messages at the edges of the JSON standard.
+    texts = [
+        "{'search':'a'}",
+        '{"search":NaN}',
+        '{"search":1.10}',
+        '{"search":1e2,"region":"1.10"}',
+        '{"search":-0.50, "region":7}',
+        '{"search":1.50,"search":1.500}',
+    ]
+    rows = [("t", 0, i, datetime.datetime(2024, 1, 15, tzinfo=UTC), t.encode()) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "topic string, partition int, offset bigint, ingest_ts timestamp, value binary")
+    got = [(r.search, r.region) for r in messages.decode_messages(frame).orderBy("offset").collect()]
+    assert got == [(None, None), (None, None), ("1.10", None), ("1e2", "1.10"), ("-0.50", "7"), ("1.500", None)]
+    assert messages.undecodable_messages(frame).count() == 2
+
+
+def test_event_time_shapes(spark):
+    texts = ["1705326600000", "1705326600000\n", "2024-01-15T14:30:00+03", "2024-01-15T14:30Z", "2024-01-15 14:30:00", "n/a"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, timestamp string")
+    timed = messages.with_event_time(frame).orderBy("i").select(F.unix_seconds("event_ts").alias("s")).collect()
+    half_past_two = int(datetime.datetime(2024, 1, 15, 14, 30, tzinfo=UTC).timestamp())
+    want = [1705326600, None, half_past_two - 3 * 3600, half_past_two, half_past_two, None]
+    assert [r.s for r in timed] == want

@@ -61,3 +61,14 @@ def test_message_jobs_decode_each_message_once(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         filters = [line for line in plan.splitlines() if "Filter" in line]
         assert not any("from_json" in line for line in filters), job.__name__
+
+
+def test_vocabulary_is_shuffled_once_and_scanned_few_times(spark, sf001):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert plan_text(store_jobs.totals_by_search(spark, sf001)).count("Exchange hashpartitioning(search") == 1
+        assert plan_text(store_jobs.summary(spark, sf001)).count("FileScan") < 5
+        assert plan_text(store_jobs.batch_overview(spark, sf001)).count("FileScan") < 10
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

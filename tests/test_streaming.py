@@ -13,7 +13,15 @@ from searchlens.operators import counts, messages
 from searchlens.schemas import SEARCH_STATS_SCHEMA
 from searchlens.sources.snapshot_store import SnapshotStore
 from searchlens.sources.tables import read_messages
-from searchlens.streaming.pipeline import PipelineStores, start_pipeline, start_search_query
+from searchlens.plans.stream_jobs import run_live
+from searchlens.streaming.pipeline import (
+    PipelineStores,
+    shared_counts,
+    shared_sink,
+    start_pipeline,
+    start_search_query,
+    start_shared_pipeline,
+)
 from searchlens.streaming.snapshots import await_queries, snapshot_sink, stamp_snapshot, start_snapshot_query
 from searchlens.streaming.sources import read_message_stream
 from searchlens.streaming.upsert import KeyedTable, start_upsert_query
@@ -30,6 +38,7 @@ def _split_messages(base: str, folder: str, parts: int) -> list[str]:
     for i in range(parts):
         path = f"{folder}/part-{i:03d}.parquet"
         pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))  # files are read in the order of their times
         paths.append(path)
     return paths
 
@@ -256,7 +265,7 @@ def test_previews_print_the_largest_counts_first(spark, sf0001, scratch_dir, cap
     assert cells == [leader.search.strip(), str(leader["count"])]
 
 
-def test_shared_sink_writes_each_set_once_per_batch(spark, scratch_dir):
+def test_shared_sink_writes_each_set_and_a_replay_again(spark, scratch_dir):
     from searchlens.streaming.pipeline import SHARED_SETS, shared_sink
 
     stores = PipelineStores(spark, f"{scratch_dir}/store")
@@ -271,9 +280,108 @@ def test_shared_sink_writes_each_set_once_per_batch(spark, scratch_dir):
     sink(batch, 0)
     attempts = os.listdir(f"{scratch_dir}/store/region_stats/batch_id=0")
     sink(batch, 0)
-    assert os.listdir(f"{scratch_dir}/store/region_stats/batch_id=0") == attempts
+    assert set(attempts) < set(os.listdir(f"{scratch_dir}/store/region_stats/batch_id=0"))
     assert _as_dict(stores.search.read_newest(), "search") == {"a": 3}
     assert _as_dict(stores.region.read_newest(), "region") == {None: 2, "Ordu": 1}
     assert [(r.date, r.hour, r["count"]) for r in stores.time.read_newest().collect()] == [("2024-01-05", 7, 3)]
     sink(spark.createDataFrame([], batch.schema), 1)
     assert stores.search.complete_versions() == [0]
+
+
+class Crash(Exception):
+    """Stands for a lost process."""
+
+
+def _crash_after(write):
+    def crashing(batch, batch_id):
+        write(batch, batch_id)
+        raise Crash
+
+    return crashing
+
+
+@pytest.mark.parametrize("sink", ["snapshot", "shared", "upsert"])
+def test_stream_resumes_after_a_crash_behind_its_write(spark, sf0001, scratch_dir, sink):
+    files = _split_messages(sf0001, f"{scratch_dir}/all", 2)
+    os.makedirs(f"{scratch_dir}/topic")
+    os.link(files[0], f"{scratch_dir}/topic/0.parquet")
+    stores = PipelineStores(spark, f"{scratch_dir}/store")
+    table = KeyedTable(spark, f"{scratch_dir}/table", "search")
+    raw = read_message_stream(spark, f"{scratch_dir}/topic", max_files_per_trigger=1)
+    terms = counts.search_counts(messages.valid_events(raw, keep=("ingest_ts",)))
+    frame, mode, write, start, read = {
+        "snapshot": (
+            terms,
+            "complete",
+            snapshot_sink(stores.search, ("search",)),
+            lambda checkpoint: start_snapshot_query(terms, stores.search, ("search",), checkpoint, DRAIN),
+            lambda: stores.search.read_newest(),
+        ),
+        "shared": (
+            shared_counts(messages.decode_messages(raw, keep=("ingest_ts",)), "ingest_ts"),
+            "complete",
+            shared_sink(stores),
+            lambda checkpoint: start_shared_pipeline(
+                raw, stores, checkpoint.removesuffix("/shared"), DRAIN, "ingest_ts"
+            ),
+            lambda: stores.search.read_newest(),
+        ),
+        "upsert": (
+            terms,
+            "update",
+            table.upsert,
+            lambda checkpoint: start_upsert_query(terms, table, checkpoint, DRAIN),
+            lambda: table.read(),
+        ),
+    }[sink]
+    checkpoint = f"{scratch_dir}/checkpoint/shared"
+    writer = frame.writeStream.outputMode(mode).foreachBatch(_crash_after(write)).trigger(**DRAIN)
+    with pytest.raises(Exception, match="Crash"):
+        writer.option("checkpointLocation", checkpoint).start().awaitTermination()
+    os.link(files[1], f"{scratch_dir}/topic/1.parquet")
+    await_queries([start(checkpoint)])
+    want = _as_dict(counts.search_counts(messages.valid_events(read_messages(spark, sf0001))), "search")
+    assert _as_dict(read(), "search") == want
+    with pytest.raises(ValueError, match="another run"):
+        start(f"{scratch_dir}/other/shared")
+
+
+def test_live_job_continues_in_its_folder_and_keeps_few_versions(spark, sf0001, scratch_dir):
+    files = _split_messages(sf0001, f"{scratch_dir}/all", 4)
+    os.makedirs(f"{scratch_dir}/topic")
+    stores = PipelineStores(spark, f"{scratch_dir}/live/store")
+    for part in (files[:3], files[3:]):
+        for path in part:
+            os.link(path, f"{scratch_dir}/topic/{os.path.basename(path)}")
+        run_live(spark, f"{scratch_dir}/topic", f"{scratch_dir}/live", max_files_per_trigger=1, retain=2, trigger=DRAIN)
+    # The first run kept versions 1 and 2; the second removes only what it wrote itself.
+    assert stores.search.complete_versions() == [1, 2, 3]
+    valid = messages.valid_events(read_messages(spark, sf0001)).count()
+    assert stores.region.read_newest().agg(F.sum("count")).first()[0] == valid
+
+
+def test_one_failing_query_stops_the_others(spark, sf0001, scratch_dir):
+    _split_messages(sf0001, f"{scratch_dir}/topic", 1)
+    raw = read_message_stream(spark, f"{scratch_dir}/topic")
+    healthy = raw.writeStream.format("noop").option("checkpointLocation", f"{scratch_dir}/a").start()
+    failing = (
+        raw.writeStream.foreachBatch(_crash_after(lambda batch, batch_id: None))
+        .option("checkpointLocation", f"{scratch_dir}/b")
+        .start()
+    )
+    with pytest.raises(Exception, match="Crash"):
+        await_queries([healthy, failing], drain=False)
+    assert not healthy.isActive
+
+
+def test_versions_are_found_without_sparks_own_marker(spark, scratch_dir):
+    setting = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set(setting, "false")
+    try:
+        store = SnapshotStore(spark, scratch_dir, "search_stats", SEARCH_STATS_SCHEMA)
+        rows = spark.createDataFrame([("a", 1)], "search string, count long")
+        store.write_version(stamp_snapshot(rows, 0, ("search",)), 0)
+    finally:
+        hadoop.unset(setting)
+    assert store.read_newest().count() == 1
