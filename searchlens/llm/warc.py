@@ -1,7 +1,7 @@
 """WARC archives of web pages: writing with revisits and segments, and reading back.
 
 Archives are written by Spark's text writer, whose record separator is the one
-WARC prescribes, and are read by splitting at the first line of a record. Each
+WARC prescribes, and are read by splitting at the version line of a record. Each
 page is an HTTP response in chunked transfer framing. A block longer than
 ``SEGMENT_BYTES`` continues in further records, which the reader groups by
 their origin, orders by number and checks against the stated total length.
@@ -115,6 +115,8 @@ def records_of(page_id: int | None, url: str | None, payload: bytes, refers_to:
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write ``pages`` (page_id, url, html) as archives in the new folder ``path``.
 
+    A table of the payloads that several pages have is left beside it.
+
     Of pages with equal payloads of at least ``min_revisit_bytes`` the smallest
     ``page_id`` is the response, and its payload is stored once; the others are
     revisits. Exact repeats of that row are responses too. A null html is an
@@ -129,6 +131,11 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date
         .where("n > 1")
         .select("sha", "first")
     )
+    # Written first, so that Spark knows its size: it sends a small table to all
+    # tasks, and only for a large one are the pages themselves shuffled.
+    equal = f"{path.rstrip('/')}-equal-payloads"
+    shared.write.parquet(equal)
+    shared = pages.sparkSession.read.parquet(equal)
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")
     ship_package()
 
@@ -164,7 +171,7 @@ def payload_of(block: bytes) -> bytes:
 
 def parse_record(record: bytes) -> dict:
     """The columns of :data:`RECORD` for one record; ``content`` is its payload, or its block if it is a segment."""
-    head, _, rest = record.removeprefix(VERSION).partition(b"\r\n\r\n")
+    head, _, rest = record.partition(b"\r\n\r\n")
     fields = _fields(head)
     size = int(fields["content-length"])
     if len(rest) < size:
@@ -213,7 +220,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     page they refer to. A damaged record, a missing segment or a payload that
     does not match its stated digest raises an error.
     """
-    records = spark.read.option("lineSep", RECORD_END + VERSION.decode()).text(path)
+    # The version line alone is the separator: its first letter does not recur in
+    # it, so no reader can take a wrong start for it and miss the right one.
+    records = spark.read.option("lineSep", VERSION.decode()).text(path).where("value != ''")
     ddl = f"struct<{','.join(f'{k}:{v[0]}' for k, v in RECORD.items())}>"
     arrow = pa.struct([(k, v[1]) for k, v in RECORD.items()])
     parse = each_value(lambda: parse_record, ddl, arrow)

@@ -125,3 +125,17 @@ def test_page_text_from_markup_and_from_neighbours(spark):
     got = {r.page_id: r.main_text for r in pages.extract_text(frame).collect()}
     want = {0: "Own 0", 1: "Own 1", 2: "Own 2", 3: "Own 3", 9: "", 10: "", 11: "alone", 12: "T & U onetwo three four five x < y"}
     assert got == want
+
+
+def test_no_record_is_lost_where_files_are_split(spark, scratch_dir):
+    rows = spark.range(6000).select(
+        F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.repeat(F.lit("x\r\n"), (F.col("id") % 97).cast("int")).alias("html")
+    )
+    warc.write_archives(rows.coalesce(1), f"{scratch_dir}/archive")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "30001")
+    try:
+        assert warc.read_archives(spark, f"{scratch_dir}/archive").select("page_id").distinct().count() == 6000
+    finally:
+        spark.conf.set(setting, before)
