@@ -26,7 +26,7 @@ CHUNK_BYTES = 4096
 DICTIONARY_BYTES = 110 * 1024
 # Bounds of the labelled sample that the classifier is fitted on, per label.
 SAMPLE_TEXTS = 3000
-SAMPLE_TEXT_BYTES = 16 * CHUNK_BYTES
+SAMPLE_TEXT_CHARS = 4 * CHUNK_BYTES
 
 
 def chunks(text: bytes) -> list[bytes]:
@@ -94,7 +94,7 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> QualityModel:
     """Fit on at most ``sample_texts`` labelled documents of each quality, chosen by a hash of their id.
 
-    Of those documents at most ``SAMPLE_TEXT_BYTES`` characters each are read;
+    Of those documents at most ``SAMPLE_TEXT_CHARS`` characters each are read;
     scoring always reads whole texts. Rows of ``labels`` without an id or a
     quality are passed over. With one quality only, every score is that quality;
     with none, every score is 1, so an unlabelled corpus stays whole.
@@ -104,7 +104,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
     chosen = [known.where(F.col("quality") == q).orderBy(*order).limit(sample_texts) for q in (0, 1)]
     sample = (
         docs.where("text is not null")
-        .select("doc_id", F.substring("text", 1, SAMPLE_TEXT_BYTES).alias("text"))
+        .select("doc_id", F.substring("text", 1, SAMPLE_TEXT_CHARS).alias("text"))
         .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
         .orderBy(*order, "text")
         .limit(2 * sample_texts)  # a repeated id could bring more
