@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.labels import count_label, share_pct
 
 
-def _check_limit(limit: int) -> int:
+def check_limit(limit: int) -> int:
     if int(limit) < 1:
         raise ValueError(f"limit must be at least 1, got {limit}")
     return int(limit)
@@ -35,7 +35,7 @@ def top_k(
 ) -> DataFrame:
     """The ``limit`` rows with the largest ``count_col``, numbered 1.. in ``rank_col``."""
     order = order or count_order(key, count_col)
-    top = frame.orderBy(*order).limit(_check_limit(limit))
+    top = frame.orderBy(*order).limit(check_limit(limit))
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
@@ -63,7 +63,7 @@ def leaderboard(counts: DataFrame, key: str, limit: int = 10, count_col: str = "
     The cut comes first, so a null or empty key still takes a slot and the
     table may hold fewer than ``limit`` rows.
     """
-    top = counts.orderBy(*count_order(key, count_col)).limit(_check_limit(limit))
+    top = counts.orderBy(*count_order(key, count_col)).limit(check_limit(limit))
     series = top.select(F.col(key).alias("name"), F.col(count_col).alias("value"))
     return with_rank_and_share(displayable(series))
 

@@ -133,3 +133,43 @@ def snapshot_agreement(search_snap: DataFrame, region_snap: DataFrame, time_snap
         "agree",
         (F.col("search_total") == F.col("region_total")) & (F.col("region_total") == F.col("time_total")),
     )
+
+
+def pruned(stats: DataFrame, keep: int, *keys: str) -> DataFrame:
+    """The versions with the ``keep`` largest batch ids, one row per key with its largest stored count.
+
+    Of equal counts the last written row stays. Columns stay as they are, and
+    pruning the result again changes nothing.
+    """
+    if keep < 1:
+        raise ValueError(f"keep must be at least 1, got {keep}")
+    oldest = stats.select("batch_id").distinct().orderBy(F.col("batch_id").desc()).limit(keep).agg(F.min("batch_id"))
+    best = F.max(F.struct("count", "updated_at", "doc_id")).alias("_best")
+    rows = stats.where(F.col("batch_id") >= oldest.scalar()).groupBy("batch_id", *keys).agg(best)
+    return rows.select("batch_id", *keys, "_best.*").select(stats.columns)
+
+
+def pruning_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per batch id of ``before``: whether ``after`` still has it, and its rows in both."""
+
+    def rows(stats: DataFrame, name: str) -> DataFrame:
+        return stats.groupBy("batch_id").agg(F.count(F.lit(1)).alias(name))
+
+    both = rows(before, "rows_before").join(rows(after, "rows_after"), "batch_id", "left")
+    return both.select(
+        "batch_id", F.col("rows_after").isNotNull().alias("kept"), "rows_before", F.coalesce("rows_after", F.lit(0)).alias("rows_after")
+    )
+
+
+def count_differences(stored: DataFrame, recounted: DataFrame) -> DataFrame:
+    """The (store, key) pairs whose ``count`` differs between the two, a missing side being 0.
+
+    The sides are stacked and summed by key, which needs no join and treats the
+    null key as a key.
+    """
+    zero = F.lit(0).cast("long")
+    sides = stored.select("store", "key", F.col("count").alias("stored"), zero.alias("recounted")).union(
+        recounted.select("store", "key", zero, "count")
+    )
+    summed = sides.groupBy("store", "key").agg(F.sum("stored").alias("stored"), F.sum("recounted").alias("recounted"))
+    return summed.withColumn("difference", F.col("stored") - F.col("recounted")).where("difference != 0")

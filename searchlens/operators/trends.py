@@ -19,12 +19,17 @@ from searchlens.functions.time import date_utc, hour_start_utc, hour_utc, utc_in
 DEFAULT_AS_OF = "2024-01-30 23:59:59"
 
 
+def checked_time(text: str) -> str:
+    """``text`` if it is 'yyyy-MM-dd HH:mm:ss'; else a ValueError, where Spark would give null."""
+    datetime.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    return text
+
+
 def _as_of_column(as_of: str | Column | None) -> Column:
     if as_of is None:
         return F.current_timestamp()
     if isinstance(as_of, str):
-        datetime.datetime.strptime(as_of, "%Y-%m-%d %H:%M:%S")  # a ValueError, where Spark would give null
-        return utc_instant(as_of)
+        return utc_instant(checked_time(as_of))
     return as_of
 
 

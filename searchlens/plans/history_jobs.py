@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchlens.operators import history
+from searchlens.operators import history, related
 from searchlens.plans.message_jobs import TRIM_SQL_PATTERN
 from searchlens.session import job_folder
 from searchlens.sources.tables import read_history
@@ -53,3 +53,23 @@ def publish_search_events(spark: SparkSession, base_dir: str, target: str | None
     folder = target or f"{job_folder(spark, 'publish_search_events')}/topic"
     publish_messages(published, folder)
     return published
+
+
+def related_searches(spark: SparkSession, base_dir: str, limit: int = 5) -> DataFrame:
+    """For each term, the terms that most of its clients also searched for."""
+    return related.related_searches(read_history(spark, base_dir), limit)
+
+
+RELATED_SEARCHES_SQL = f"""
+WITH entered AS (
+    SELECT DISTINCT client_id, regexp_replace(search, '{TRIM_SQL_PATTERN}', '', 'g') AS search FROM search_history
+), terms AS (SELECT * FROM entered WHERE search <> ''),
+pairs AS (
+    SELECT a.search, b.search AS related, count(*) AS clients
+    FROM terms AS a JOIN terms AS b ON a.client_id = b.client_id AND a.search <> b.search
+    GROUP BY a.search, b.search HAVING count(*) > 1
+)
+SELECT search, CAST(row_number() OVER (PARTITION BY search ORDER BY clients DESC, related) AS INTEGER) AS rank,
+       related, clients
+FROM pairs QUALIFY rank <= 5
+"""

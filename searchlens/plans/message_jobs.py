@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.operators import counts, messages, rankings, sketches, trends
+from searchlens.functions.time import utc_instant
+from searchlens.operators import counts, demand, messages, rankings, sketches, trends
 from searchlens.schemas import TERM_FIELDS, TERM_REGION_FIELDS, TERM_SENT_FIELDS
 from searchlens.session import job_folder
 from searchlens.sources.tables import read_messages
@@ -322,3 +323,65 @@ SELECT date, n AS valid_events, late AS late_events, ahead AS ahead_events, unti
        CAST(floor(max_delay_us / 1000000) AS BIGINT) AS max_delay_seconds
 FROM per_day
 """
+
+
+def rising_terms(spark: SparkSession, base_dir: str, as_of: str | None = None, limit: int = 10) -> DataFrame:
+    """Trending now: the terms that grew most in the 24 hours up to ``as_of`` against the 24 hours before.
+
+    ``as_of`` is UTC text; without it, the day ends with the newest message.
+    """
+    until = None if as_of is None else utc_instant(trends.checked_time(as_of))
+    recent = demand.last_two_days(read_messages(spark, base_dir), until)
+    events = messages.decode_messages(recent, keep=("is_recent",), fields=TERM_FIELDS)
+    return demand.rising_terms(events, limit)
+
+
+RISING_TERMS_SQL = DECODED_MESSAGES_SQL + """
+, ages AS (
+    SELECT search, (SELECT max(epoch_us(ingest_ts)) FROM search_messages) - epoch_us(ingest_ts) AS age
+    FROM valid
+), counted AS (
+    SELECT search,
+           count(*) FILTER (WHERE age < 86400000000) AS recent,
+           count(*) FILTER (WHERE age >= 86400000000 AND age < 172800000000) AS previous
+    FROM ages GROUP BY search
+)
+SELECT CAST(row_number() OVER (ORDER BY recent - previous DESC, search) AS INTEGER) AS rank,
+       search, recent, previous, recent - previous AS growth
+FROM counted WHERE recent > previous
+ORDER BY rank LIMIT 10
+"""
+
+
+def top_terms_by_region(spark: SparkSession, base_dir: str, limit: int = 10) -> DataFrame:
+    """Each region's most-searched terms and their share of the region's searches."""
+    events = messages.decode_messages(read_messages(spark, base_dir), keep=(), fields=TERM_REGION_FIELDS)
+    return demand.top_terms_by_region(events, limit)
+
+
+TOP_TERMS_BY_REGION_SQL = DECODED_MESSAGES_SQL + """
+, counted AS (SELECT region, search, count(*) AS count FROM valid GROUP BY region, search)
+SELECT region, CAST(row_number() OVER (PARTITION BY region ORDER BY count DESC, search) AS INTEGER) AS rank, search, count,
+       CAST(100 AS DOUBLE) * count / CAST(sum(count) OVER (PARTITION BY region) AS DOUBLE) AS share_pct
+FROM counted QUALIFY rank <= 10
+"""
+
+
+def traffic_alerts(spark: SparkSession, base_dir: str, factor: float = 2.0) -> DataFrame:
+    """Hours with unusually many or few searches, to notice surges and outages."""
+    return demand.traffic_alerts(demand.arrival_hour_counts(_events(spark, base_dir, TERM_FIELDS)), factor)
+
+
+TRAFFIC_ALERTS_SQL = DECODED_MESSAGES_SQL + """
+, counted AS (SELECT epoch_us(ingest_ts) // 3600000000 AS h, count(*) AS n FROM valid GROUP BY 1),
+hours AS (SELECT unnest(range((SELECT min(h) FROM counted), (SELECT max(h) FROM counted))) AS h),
+filled AS (SELECT h, CAST(coalesce(n, 0) AS BIGINT) AS count FROM hours LEFT JOIN counted USING (h)),
+compared AS (
+    SELECT now.h, any_value(now.count) AS count, avg(past.count) AS usual
+    FROM filled AS now JOIN filled AS past ON past.h < now.h AND past.h >= now.h - 168 AND (now.h - past.h) % 24 = 0
+    GROUP BY now.h HAVING count(*) = 7
+)
+SELECT make_timestamptz(h * 3600000000) AS hour_start, count, usual,
+       CASE WHEN count > 2 * usual THEN 'high' WHEN count < usual / 2 THEN 'low' ELSE 'none' END AS alert
+FROM compared
+"""

@@ -12,12 +12,14 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.operators import rankings, reports, snapshots, trends
-from searchlens.plans.message_jobs import daily_trend_sql, leaderboard_sql
-from searchlens.schemas import REPORT_SCHEMA
+from searchlens.operators import rankings, reports, snapshots, trends, variants
+from searchlens.operators.messages import decode_messages
+from searchlens.plans.message_jobs import DECODED_MESSAGES_SQL, TRIM_SQL_PATTERN, daily_trend_sql, leaderboard_sql
+from searchlens.schemas import REPORT_SCHEMA, TERM_REGION_FIELDS
 from searchlens.session import job_folder
-from searchlens.sources.tables import read_stats
+from searchlens.sources.tables import read_messages, read_stats, table_path
 from searchlens.sources.topics import append_report, preview
+from searchlens.streaming.pipeline import SHARED_SETS, shared_counts
 
 DEFAULT_DAY = "2024-01-15"
 DEFAULT_TERM = "kışlık mont"
@@ -502,3 +504,97 @@ def batch_report(spark: SparkSession, base_dir: str, report_log: str | None = No
     for kind in reports.REPORT_TYPES.values():
         preview(written.where(F.col("report_type") == kind).orderBy(F.col("total_count").desc()), 10)
     return written.select("search", "region", "total_count", "report_type", "generated_at")
+
+
+def term_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored terms that differ only by padding, case or Unicode form, beside the form they share."""
+    return variants.term_variants(_search_snap(spark, base_dir))
+
+
+TERM_VARIANTS_SQL = SEARCH_NEWEST_SQL + f"""
+, forms AS (
+    SELECT search, count,
+           lower(regexp_replace(nfc_normalize(regexp_replace(search, '{TRIM_SQL_PATTERN}', '', 'g')),
+                                '[I\u0130\u0131i]\u0307?', 'i', 'g')) AS cleaned
+    FROM search_newest
+)
+SELECT search, cleaned, count, count(*) OVER same AS variants, CAST(sum(count) OVER same AS BIGINT) AS total
+FROM forms WINDOW same AS (PARTITION BY cleaned) QUALIFY variants > 1
+"""
+
+
+def prune_snapshots(spark: SparkSession, base_dir: str, keep: int = 2, target: str | None = None) -> DataFrame:
+    """Write the three stores with their ``keep`` newest versions only, and report what each version lost.
+
+    The pruned stores go to the new folder ``target`` (by default one under the
+    session's shared storage folder), which every store job can read like
+    ``base_dir``; the given stores stay as they are. By default the newest
+    version stays, and the one before it for readers at work.
+    """
+    target = target or job_folder(spark, "prune_snapshots")
+    report = None
+    for store, (keys, _) in SHARED_SETS.items():
+        stats = read_stats(spark, base_dir, store)
+        snapshots.pruned(stats, keep, *keys).write.parquet(table_path(target, store))
+        part = snapshots.pruning_report(stats, read_stats(spark, target, store)).select(F.lit(store).alias("store"), "*")
+        report = part if report is None else report.union(part)
+    return report
+
+
+def _pruning_sql(store: str, keys: str) -> str:
+    return f"""
+SELECT '{store}' AS store, batch_id, newest <= 2 AS kept, count(*) AS rows_before,
+       CASE WHEN newest <= 2 THEN count(DISTINCT {keys}) ELSE 0 END AS rows_after
+FROM (SELECT *, dense_rank() OVER (ORDER BY batch_id DESC) AS newest FROM {store}) GROUP BY batch_id, newest
+"""
+
+
+PRUNE_SNAPSHOTS_SQL = " UNION ALL ".join(
+    [
+        _pruning_sql("search_stats", "row(search)"),
+        _pruning_sql("region_stats", "row(region)"),
+        _pruning_sql("time_stats", "row(date, hour)"),
+    ]
+)
+
+
+def reconcile_stores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every term, region and hour whose newest stored count differs from a recount of the message log.
+
+    Run it once the streams have drained: a difference is a lost or doubled
+    event. The log is read and decoded once for all three recounts.
+    """
+    keys = {
+        "search_stats": F.col("search"),
+        "region_stats": F.col("region"),
+        "time_stats": F.concat(F.col("date").cast("string"), F.lit(" "), F.lpad(F.col("hour").cast("string"), 2, "0")),
+    }
+    events = decode_messages(read_messages(spark, base_dir), keep=("ingest_ts",), fields=TERM_REGION_FIELDS)
+    store, key, stored = F.lit(None), F.lit(None), None
+    for name, (columns, grouping) in SHARED_SETS.items():
+        is_own = F.col("grouping") == grouping
+        store, key = F.when(is_own, name).otherwise(store), F.when(is_own, keys[name]).otherwise(key)
+        newest = snapshots.newest_snapshot(read_stats(spark, base_dir, name), *columns)
+        part = newest.select(F.lit(name).alias("store"), keys[name].alias("key"), "count")
+        stored = part if stored is None else stored.union(part)
+    recounted = shared_counts(events, "ingest_ts").select(store.alias("store"), key.alias("key"), "count")
+    return snapshots.count_differences(stored, recounted)
+
+
+RECONCILE_STORES_SQL = DECODED_MESSAGES_SQL + f"""
+, {newest_snapshot_sql("search_stats", "search")}, {newest_snapshot_sql("region_stats", "region")},
+hour_newest AS (
+    SELECT date || ' ' || lpad(CAST(hour AS VARCHAR), 2, '0') AS key, max(count) AS count FROM time_stats
+    WHERE batch_id = (SELECT max(batch_id) FROM time_stats) GROUP BY 1
+), sides AS (
+    SELECT 'search_stats' AS store, search AS key, count AS stored, 0 AS recounted FROM search_newest
+    UNION ALL SELECT 'region_stats', region, count, 0 FROM region_newest
+    UNION ALL SELECT 'time_stats', key, count, 0 FROM hour_newest
+    UNION ALL SELECT 'search_stats', search, 0, 1 FROM valid
+    UNION ALL SELECT 'region_stats', region, 0, 1 FROM valid
+    UNION ALL SELECT 'time_stats', strftime(timezone('UTC', ingest_ts), '%Y-%m-%d %H'), 0, 1 FROM valid
+)
+SELECT store, key, CAST(sum(stored) AS BIGINT) AS stored, CAST(sum(recounted) AS BIGINT) AS recounted,
+       CAST(sum(stored) - sum(recounted) AS BIGINT) AS difference
+FROM sides GROUP BY store, key HAVING sum(stored) <> sum(recounted)
+"""

@@ -26,6 +26,7 @@ from searchlens.schemas import SEARCH_STATS_SCHEMA, TERM_FIELDS, TERM_REGION_FIE
 from searchlens.session import job_folder
 from searchlens.sources.snapshot_store import SnapshotStore
 from searchlens.sources.tables import read_messages, table_path
+from searchlens.streaming.archive import archive_totals, start_archive
 from searchlens.streaming.pipeline import (
     PipelineStores,
     start_pipeline,
@@ -68,16 +69,20 @@ def run_live(
     max_files_per_trigger: int | None = None,
     retain: int = 3,
     trigger: dict | None = None,
-) -> None:
+    checkpoint: str | None = None,
+) -> PipelineStores:
     """Keep the term, region and hour stores under ``folder`` up to date until a query ends or fails.
 
     ``source`` is a folder of message files; with ``fmt="kafka"``, ``options``
-    name the topic. ``folder`` also holds the checkpoint, so the same call
-    resumes. Each store keeps its newest ``retain`` versions of this run.
+    name the topic. ``folder`` also holds the checkpoint unless ``checkpoint``
+    names another place, so the same call resumes. Each store keeps its newest
+    ``retain`` versions of this run. Returns the stores.
     """
     raw = read_message_stream(spark, source, fmt, options, max_files_per_trigger)
-    queries = start_pipeline(raw, PipelineStores(spark, f"{folder}/store", retain), f"{folder}/checkpoint", trigger)
+    stores = PipelineStores(spark, f"{folder}/store", retain)
+    queries = start_pipeline(raw, stores, checkpoint or f"{folder}/checkpoint", trigger)
     await_queries(queries, drain="availableNow" in (trigger or {}))
+    return stores
 
 
 def _run(*queries) -> None:
@@ -225,3 +230,23 @@ def backfill_search_store(
 BACKFILL_SEARCH_STORE_SQL = DECODED_MESSAGES_SQL + """
 SELECT search, count(*) AS count, CAST(0 AS BIGINT) AS batch_id FROM valid GROUP BY search
 """
+
+
+def search_event_archive(
+    spark: SparkSession, base_dir: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Archive the topic by arrival date, and count per date what was archived and what was set aside."""
+    root = folder or job_folder(spark, "search_event_archive")
+    source = table_path(base_dir, "search_messages")
+    raw = read_message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    _run(start_archive(raw, f"{root}/archive", f"{root}/checkpoint", DRAIN))
+    return archive_totals(spark, f"{root}/archive")
+
+
+SEARCH_EVENT_ARCHIVE_SQL = DECODED_MESSAGES_SQL + """
+SELECT CAST(timezone('UTC', ingest_ts) AS DATE) AS arrival_date, count(*) AS messages,
+       count(*) FILTER (WHERE search IS NOT NULL) AS archived,
+       count(*) FILTER (WHERE ok AND search IS NULL) AS no_term,
+       count(*) FILTER (WHERE NOT ok) AS unreadable
+FROM decoded GROUP BY 1
+"""
