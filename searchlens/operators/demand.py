@@ -21,13 +21,17 @@ def _days_before(time: Column, days: int) -> Column:
 def last_two_days(messages: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Messages of the 48 hours up to ``as_of``, by default the newest arrival, with ``is_recent`` for the later 24.
 
-    Each 24 hours exclude their first instant and include their last. The range
-    is compared with the stored column, so it can skip row groups before any
-    message is decoded.
+    Each 24 hours exclude their first instant and include their last. The bounds
+    are single values compared with the stored column, so the scan can skip row
+    groups before any message is decoded.
     """
-    end = messages.agg(F.max("ingest_ts")).scalar() if as_of is None else as_of
+
+    def start(days: int) -> Column:
+        return messages.agg(_days_before(F.max("ingest_ts"), days)).scalar() if as_of is None else _days_before(as_of, days)
+
     time = F.col("ingest_ts")
-    return messages.where((time > _days_before(end, 2)) & (time <= end)).withColumn("is_recent", time > _days_before(end, 1))
+    recent = messages if as_of is None else messages.where(time <= as_of)
+    return recent.where(time > start(2)).withColumn("is_recent", time > start(1))
 
 
 def rising_terms(events: DataFrame, limit: int = 10) -> DataFrame:
@@ -74,10 +78,13 @@ def traffic_alerts(hourly: DataFrame, factor: float = 2.0) -> DataFrame:
     """
     if factor < 1:
         raise ValueError(f"factor must be at least 1, got {factor}")
-    seconds = hourly.select(F.unix_seconds("hour_start").alias("at"), "count")
-    span = seconds.agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    hours = span.select(F.explode(F.sequence("first", "last", F.lit(_HOUR).cast("long"))).alias("at"), "last").where("at < last")
-    filled = hours.join(seconds, "at", "left").select("at", F.coalesce("count", F.lit(0)).alias("count"))
+    # An hour also stands for the empty ones behind it; the newest has no next one and falls out.
+    following = F.lead("at").over(Window.orderBy("at"))
+    spans = hourly.select(F.unix_seconds("hour_start").alias("at"), "count").withColumn("next", following).where("next > at")
+    hours = F.explode(F.sequence("at", F.col("next") - _HOUR, F.lit(_HOUR).cast("long")))
+    filled = spans.select(hours.alias("hour"), "at", "count").select(
+        F.col("hour").alias("at"), F.when(F.col("hour") == F.col("at"), F.col("count")).otherwise(0).alias("count")
+    )
     week = Window.partitionBy(F.pmod("at", F.lit(24 * _HOUR))).orderBy("at").rowsBetween(-7, -1)
     compared = filled.withColumns({"usual": F.avg("count").over(week), "_days": F.count("count").over(week)})
     alert = (
