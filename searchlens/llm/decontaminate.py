@@ -107,14 +107,15 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLO
     """
     out = without(docs, "n_words", "hits", "items")
     names = out.columns
+    result = "_found" + "_" * max(map(len, names))  # longer than any name in use
     blocks = _blocks(benchmark, block_bytes)
     for k, block in enumerate(blocks):
         items = tuple(sorted(((r.item, r.text.encode()) for r in block.collect()), key=str))
         find = each_value(lambda items=items: _index(items).find, RESULT_DDL, RESULT)
-        out = out.withColumn(f"_found{k}", find(F.coalesce(F.col("text").cast("binary"), F.lit(b""))))
+        out = out.withColumn(f"{result}{k}", find(F.coalesce(F.col("text").cast("binary"), F.lit(b""))))
         if len(blocks) > 1:
             out = out.checkpoint()
-    found = [F.col(f"_found{k}") for k in range(len(blocks))]
+    found = [F.col(f"{result}{k}") for k in range(len(blocks))]
     return out.select(
         *[F.col(f"`{c}`") for c in names],
         found[0]["n_words"].alias("n_words"),
