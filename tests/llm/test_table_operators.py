@@ -127,6 +127,19 @@ def test_page_text_from_markup_and_from_neighbours(spark):
     assert got == want
 
 
+def test_site_names_around_an_article_do_not_drop_it():
+    text = lambda source: " ".join(pages.page_lines(source)["lines"])
+    story = "<p>A long enough story</p>"
+    related = '<div class="related"><article>Teaser</article></div>'
+    assert text(f'<body class="page has-sidebar"><article>{story}</article>{related}') == "A long enough story"
+    page = f'<div id="page" class="menu-open"><div id="nav">Home</div><article>{story}<div class="comments"><article>Nice'
+    assert text(f"{page}</article></div></article>{related}</div><p>Imprint") == "A long enough story"
+    assert text(f'<main class="search"><h1>T</h1><div class="sidebar-right"><article>{story}') == "T A long enough story"
+    assert text(f'<div class="has-sidebar"><div class="menu">Home</div>{story}</div>') == "A long enough story"
+    for other in ('<article class="comment">Nice</article>', related, "<article></article>", "<aside><article>Ad</article></aside>"):
+        assert text(f"<div>{story}</div>{other}") == "A long enough story"
+
+
 def test_no_record_is_lost_where_files_are_split(spark, scratch_dir):
     rows = spark.range(6000).select(
         F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.repeat(F.lit("x\r\n"), (F.col("id") % 97).cast("int")).alias("html")
