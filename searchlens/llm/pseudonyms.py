@@ -26,7 +26,11 @@ DAY_FIRST_DATE = r"(?<![\d./])(?:0[1-9]|[12]\d|3[01])([./])(?:0[1-9]|1[0-2])\1(?
 IP_ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)"
 SOCIAL_SECURITY = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
 PHONE = r"(?<![\d+(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\d)|(?<![\d+])\+\d{10,15}(?!\d)"
-CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]?\d)"
+# Digits in groups, of which some may be a card number; what another pattern matches is no part of them.
+_OTHER = "|".join([EMAIL, DAY_FIRST_DATE.replace("([./])", "[./]").replace(r"\1", "[./]"), ISO_DATE, IP_ADDRESS, SOCIAL_SECURITY, PHONE])
+CARD = rf"(?<![\d-])\d(?:\d|[ -](?!{_OTHER})\d){{12,}}+"
+# The most groups that a card number is written in, where other numbers stand beside it.
+CARD_GROUPS = 5
 # Dates before the patterns they could be part of; the one group of DAY_FIRST_DATE is group 1.
 ANY = "|".join([EMAIL, DAY_FIRST_DATE, ISO_DATE, IP_ADDRESS, SOCIAL_SECURITY, PHONE, CARD])
 
@@ -114,6 +118,53 @@ def _card(value: Column, key: str) -> Column:
     return F.when(F.call_function("luhn_check", _digits(value)), new).otherwise(value)
 
 
+def _cards(value: Column, key: str) -> Column:
+    """``value``, groups of digits, with each card number among them replaced, and their number, as a struct (text, n).
+
+    A card number is one group, or several of which all but the last have four
+    digits or more; 16 digits go before other lengths, so that a security code
+    or date beside a card is not taken for a part of it. Where there is none,
+    the groups together may be one.
+    """
+
+    def length_from(groups: Column, i: Column) -> Column:
+        """How many groups from the ``i``-th on are a card number; null if none are."""
+
+        def checked(count: Column) -> Column:
+            digits = _digits(F.array_join(F.slice(groups, i, count), ""))
+            fits = F.length(digits).between(13, 19) & F.call_function("luhn_check", digits)
+            long = F.forall(F.slice(groups, i, count - 1), lambda group: F.length(group) > 4)  # with its separator
+            return F.when(fits & long, F.struct(F.length(digits) == 16, F.length(digits), count.alias("count")))
+
+        counts = F.sequence(F.lit(1), F.least(F.lit(CARD_GROUPS), F.size(groups) - i + 1))
+        return F.array_max(F.transform(counts, checked))["count"]
+
+    def state(text: Column, n: Column, skip: Column) -> Column:
+        return F.struct(text.alias("text"), n.alias("n"), skip.alias("skip"))
+
+    def replaced(groups: Column) -> Column:
+        def step(s: Column, i: Column) -> Column:
+            def from_here(count: Column) -> Column:
+                card = _card(F.array_join(F.slice(groups, i, count), ""), key)
+                return F.when(count.isNull(), state(F.concat(s["text"], F.get(groups, i - 1)), s["n"], F.lit(0))).otherwise(
+                    state(F.concat(s["text"], card), s["n"] + 1, count - 1)
+                )
+
+            return F.when(s["skip"] > 0, state(s["text"], s["n"], s["skip"] - 1)).otherwise(
+                _bind(length_from(groups, i), from_here)
+            )
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), state(F.lit(""), F.lit(0), F.lit(0)), step)
+
+    whole = F.length(_digits(value)).between(13, 19) & F.call_function("luhn_check", _digits(value))
+    return _bind(
+        _bind(F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0)), replaced),
+        lambda s: F.when((s["n"] == 0) & whole, F.struct(_card(value, key).alias("text"), F.lit(1).alias("n"))).otherwise(
+            F.struct(s["text"].alias("text"), s["n"].alias("n"))
+        ),
+    )
+
+
 def _last_digits(value: Column, count: int, key: str) -> Column:
     """``value`` with its last ``count`` digits permuted; what stands before them (a country code) stays."""
 
@@ -187,19 +238,27 @@ def _email(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The replacement of one string that :data:`ANY` matched; the same string if it fails validation."""
+    """The replacement of one string that :data:`ANY` matched and the number of values replaced, as a struct (text, n).
+
+    A string that fails validation stays, with 0.
+    """
 
     def whole(pattern: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
 
-    return (
+    new = (
         F.when(value.contains("@"), _email(value, key))
         .when(whole(ISO_DATE), _date(value, "yyyy-MM-dd", key))
         .when(whole(DAY_FIRST_DATE), F.when(value.contains("/"), _date(value, "dd/MM/yyyy", key)).otherwise(_date(value, "dd.MM.yyyy", key)))
         .when(whole(IP_ADDRESS), _address(value, key))
         .when(whole(SOCIAL_SECURITY), _last_digits(value, 9, key))
         .when(whole(PHONE), _last_digits(value, 10, key))
-        .otherwise(_card(value, key))
+    )
+    return _bind(
+        new,
+        lambda text: F.when(text.isNull(), _cards(value, key)).otherwise(
+            F.struct(text.alias("text"), (text != value).cast("int").alias("n"))
+        ),
     )
 
 
@@ -217,9 +276,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     # The text between the matches, with the new values put back in between.
     parts = F.split(text, ANY, -1)
     joined = F.array_join(
-        F.transform(parts, lambda part, i: F.concat(part, F.coalesce(F.get("_new", i), F.lit("")))), ""
+        F.transform(parts, lambda part, i: F.concat(part, F.coalesce(F.get("_new", i)["text"], F.lit("")))), ""
     )
-    changed = F.size(F.filter(F.arrays_zip("_found", "_new"), lambda pair: pair["_found"] != pair["_new"]))
+    changed = F.aggregate("_new", F.lit(0), lambda total, new: total + new["n"])
     return (
         out.withColumn("replaced", changed)
         .withColumn("text", F.when(F.col("replaced") > 0, joined).otherwise(text))

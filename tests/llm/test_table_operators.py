@@ -89,6 +89,35 @@ def test_pseudonyms_keep_format_link_and_surroundings(spark):
     assert spark.createDataFrame([(plain,)], "c string").select(F.call_function("luhn_check", "c")).first()[0]
 
 
+def test_cards_beside_other_numbers_are_replaced(spark):
+    # Invented personal data; the card numbers are the usual ones for tests.
+    card, spaced, short = "4111111111111111", "4111 1111 1111 1111", "3782 822463 10005"
+    texts = {
+        f"{card} 123": 1,
+        f"{card} 05/27": 1,
+        f"12/26 {card}": 1,
+        f"{spaced} 123": 1,
+        f"77 {spaced} 05/27": 1,
+        f"{short} 1234": 1,
+        f"{card} 97.51.17.173": 2,
+        f"{short} 05.02.1985": 2,
+        f"{card} 5500000000000004 9": 2,
+        f"{card} 12ab@mail7.example.com": 2,
+        "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17": 0,
+        "7" * 5000 + " 1" * 5000: 0,
+    }
+    docs = spark.createDataFrame(list(enumerate([*texts, card, spaced, short])), DOCS)
+    new = [(r.replaced, r.text) for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    to = dict(zip([card, spaced, short], [text for _, text in new[-3:]]))
+    for (text, n), (replaced, got) in zip(texts.items(), new):
+        assert replaced == n, text[:80]
+        for old, other in to.items():
+            assert old != other and old not in got and (other in got) == (old in text)
+        assert n or got == text
+    assert new[0][1].endswith(" 123") and new[1][1].endswith(" 05/27") and new[2][1].startswith("12/26 ")
+    assert "97.51.17.173" not in new[6][1] and "1985" not in new[7][1] and "5500000000000004" not in new[8][1]
+
+
 def test_digit_permutation_is_one_to_one(spark):
     digits = spark.range(1000).select(F.format_string("%03d", "id").alias("d"))
     mixed = digits.select("d", pseudonyms.permute_digits(F.col("d"), "key").alias("m"))
