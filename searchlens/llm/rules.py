@@ -23,8 +23,6 @@ BUCKETS = 1 << 16
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_SCORE = -0.15
-# Labelled good documents that make up the trusted target, at most.
-TARGET_TEXTS = 20_000
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -92,17 +90,16 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, counts[:, used])], ["bucket", "corpus", "target"])
 
 
-def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame, target_texts: int = TARGET_TEXTS) -> np.ndarray:
+def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     """Per bucket, the log of its target share over its corpus share.
 
-    The corpus counts cover every document. The target counts cover those of at
-    most ``target_texts`` ids of ``trusted_ids`` (column ``doc_id``), chosen by a
-    hash. Without trusted texts all ratios are 0.
+    The corpus counts cover every document, the target counts every one whose id
+    is in ``trusted_ids`` (column ``doc_id``). Without trusted texts all ratios
+    are 0.
     """
     ids = trusted_ids.where("doc_id is not null").select("doc_id").distinct()
-    ids = ids.orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id").limit(target_texts)
     flagged = docs.where("text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-    flagged = flagged.join(F.broadcast(ids.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    flagged = flagged.join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
     ship_package()
     rows = (
         flagged.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
