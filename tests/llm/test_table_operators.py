@@ -156,6 +156,21 @@ def test_page_text_from_markup_and_from_neighbours(spark):
     assert got == want
 
 
+def test_pages_are_compared_with_their_real_neighbours(spark):
+    page = lambda i: f"<p>Site<p>Notice {i // 10}<p>Own {i}"
+    rows = [(i, f"http://h.example/{i:03}", page(i)) for i in range(40)]
+    rows += [(100 + i, f"http://h.example/000-{i:02}", page(0)) for i in range(30)]  # copies of the first page
+    frame = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = {r.page_id: r.main_text for r in pages.extract_text(frame).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert got == {i: f"Own {i % 100 if i < 100 else 0}" for i, *_ in rows}
+
+
 def test_site_names_around_an_article_do_not_drop_it():
     text = lambda source: " ".join(pages.page_lines(source)["lines"])
     story = "<p>A long enough story</p>"
