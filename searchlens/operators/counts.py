@@ -54,6 +54,11 @@ def event_hour_counts(events: DataFrame) -> DataFrame:
     return valid_searches(events).groupBy(event_hour).agg(_count())
 
 
+def arrival_hour_counts(events: DataFrame) -> DataFrame:
+    """Valid events per UTC hour of their arrival."""
+    return valid_searches(events).groupBy(hour_start_utc(F.col("ingest_ts")).alias("hour_start")).agg(_count())
+
+
 def event_date_counts(events: DataFrame) -> DataFrame:
     """Valid events per UTC date of their own event time; unparsable times form a null date."""
     event_date = date_utc(parse_event_time(F.col("timestamp"))).alias("event_date")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.time import utc_instant
-from searchlens.operators import counts, demand, messages, rankings, sketches, trends
+from searchlens.operators import counts, demand, forecast, messages, rankings, sketches, summaries, trends
 from searchlens.schemas import TERM_FIELDS, TERM_REGION_FIELDS, TERM_SENT_FIELDS
 from searchlens.session import job_folder
 from searchlens.sources.tables import read_messages
@@ -385,3 +387,50 @@ SELECT make_timestamptz(h * 3600000000) AS hour_start, count, usual,
        CASE WHEN count > 2 * usual THEN 'high' WHEN count < usual / 2 THEN 'low' ELSE 'none' END AS alert
 FROM compared
 """
+
+
+def _stored(spark: SparkSession, summary: DataFrame, job: str, folder: str | None) -> DataFrame:
+    """``summary`` written to ``folder`` (default: a fresh one of the shared storage folder) and read back."""
+    target = f"{folder or job_folder(spark, job)}/summaries"
+    summary.write.parquet(target)
+    return spark.read.schema(summary.schema).parquet(target)
+
+
+def top_terms_of_period(
+    spark: SparkSession,
+    base_dir: str,
+    start: datetime.datetime = datetime.datetime(2024, 1, 8, tzinfo=datetime.timezone.utc),
+    end: datetime.datetime = datetime.datetime(2024, 1, 15, tzinfo=datetime.timezone.utc),
+    limit: int = 20,
+    folder: str | None = None,
+) -> DataFrame:
+    """The most-searched terms from ``start`` up to ``end``, out of one stored summary per hour of the log."""
+    events = messages.valid_events(read_messages(spark, base_dir), ("ingest_ts",), TERM_FIELDS)
+    stored = _stored(spark, summaries.hourly_term_summaries(events), "top_terms_of_period", folder)
+    return summaries.top_terms_of_period(stored, start, end, limit)
+
+
+def delivery_delays(
+    spark: SparkSession,
+    base_dir: str,
+    first_day: datetime.date = datetime.date(2024, 1, 8),
+    last_day: datetime.date = datetime.date(2024, 1, 14),
+    folder: str | None = None,
+) -> DataFrame:
+    """Delay percentiles per day and for ``first_day`` to ``last_day``, out of one stored summary per day."""
+    events = messages.valid_events(read_messages(spark, base_dir), ("ingest_ts",), TERM_SENT_FIELDS)
+    stored = _stored(spark, summaries.daily_delay_summaries(events), "delivery_delays", folder)
+    return summaries.delay_percentiles(stored, first_day, last_day)
+
+
+def shared_vocabulary(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """For each pair of regions, about how many distinct terms they have in common."""
+    events = messages.valid_events(read_messages(spark, base_dir), (), TERM_REGION_FIELDS)
+    stored = _stored(spark, summaries.region_vocabularies(events), "shared_vocabulary", folder)
+    return summaries.shared_vocabulary(stored)
+
+
+def hourly_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts of the next 24 hours' searches, with the same method's errors on the last seven days."""
+    events = messages.valid_events(read_messages(spark, base_dir), ("ingest_ts",), TERM_FIELDS)
+    return forecast.hourly_forecast(counts.arrival_hour_counts(events))

@@ -22,11 +22,18 @@ from searchlens.plans.message_jobs import (
     SEARCH_COUNTS_SQL,
     TIME_COUNTS_SQL,
 )
-from searchlens.schemas import SEARCH_STATS_SCHEMA, TERM_FIELDS, TERM_REGION_FIELDS, TERM_SENT_FIELDS
+from searchlens.schemas import (
+    SEARCH_STATS_SCHEMA,
+    SEARCH_SUBMISSIONS_SCHEMA,
+    TERM_FIELDS,
+    TERM_REGION_FIELDS,
+    TERM_SENT_FIELDS,
+)
 from searchlens.session import job_folder
 from searchlens.sources.snapshot_store import SnapshotStore
 from searchlens.sources.tables import read_messages, table_path
 from searchlens.streaming.archive import archive_totals, start_archive
+from searchlens.streaming.intake import IntakeTable, start_intake
 from searchlens.streaming.pipeline import (
     PipelineStores,
     start_pipeline,
@@ -35,6 +42,7 @@ from searchlens.streaming.pipeline import (
     start_shared_pipeline,
     start_time_query,
 )
+from searchlens.streaming.silences import SILENCE_SCHEMA, start_silence_query
 from searchlens.streaming.snapshots import await_queries, start_snapshot_query, stamp_snapshot
 from searchlens.streaming.sources import read_message_stream
 from searchlens.streaming.upsert import KeyedTable, start_upsert_query
@@ -250,3 +258,59 @@ SELECT CAST(timezone('UTC', ingest_ts) AS DATE) AS arrival_date, count(*) AS mes
        count(*) FILTER (WHERE NOT ok) AS unreadable
 FROM decoded GROUP BY 1
 """
+
+
+def silent_regions(
+    spark: SparkSession,
+    base_dir: str,
+    silence_minutes: int = 360,
+    folder: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Every time that a region's searches stopped coming for longer than ``silence_minutes``, and when they returned."""
+    root = folder or job_folder(spark, "silent_regions")
+    store = SnapshotStore(spark, f"{root}/store", "silent_regions", SILENCE_SCHEMA)
+    events = _stream_events(spark, base_dir, TERM_REGION_FIELDS, max_files_per_trigger)
+    _run(start_silence_query(events, store, f"{root}/checkpoint", silence_minutes, DRAIN))
+    return store.read_newest().drop("batch_id")
+
+
+SILENT_REGIONS_SQL = DECODED_MESSAGES_SQL + """
+, spaced AS (
+    SELECT region, ingest_ts AS last_event_at,
+           lead(ingest_ts) OVER (PARTITION BY region ORDER BY ingest_ts) AS resumed_at
+    FROM valid
+)
+SELECT region, last_event_at, last_event_at + INTERVAL 6 HOUR AS alert_at, resumed_at
+FROM spaced
+WHERE coalesce(resumed_at, (SELECT max(ingest_ts) FROM search_messages)) > last_event_at + INTERVAL 6 HOUR
+"""
+
+
+def search_intake(
+    spark: SparkSession, base_dir: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Take in the search box's submissions once each; per date, the deliveries, new submissions and repeats."""
+    root = folder or job_folder(spark, "search_intake")
+    table = IntakeTable(spark, f"{root}/table")
+    deliveries = read_message_stream(
+        spark,
+        table_path(base_dir, "search_submissions"),
+        max_files_per_trigger=max_files_per_trigger,
+        schema=SEARCH_SUBMISSIONS_SCHEMA,
+    )
+    _run(start_intake(deliveries, table, f"{root}/checkpoint", DRAIN))
+    table.compact()
+    return table.report()
+
+
+SEARCH_INTAKE_SQL = """
+WITH marked AS (
+    SELECT CAST(timezone('UTC', received_at) AS DATE) AS received_date,
+           row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1 AS new
+    FROM search_submissions
+)
+SELECT received_date, count(*) AS deliveries, count(*) FILTER (WHERE new) AS submissions,
+       count(*) FILTER (WHERE NOT new) AS repeats
+FROM marked GROUP BY received_date
+"""

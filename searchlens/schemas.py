@@ -71,6 +71,18 @@ SEARCH_HISTORY_SCHEMA = StructType(
     ]
 )
 
+# Search-box submissions as a server receives them; a browser may deliver one several times.
+SEARCH_SUBMISSIONS_SCHEMA = StructType(
+    [
+        StructField("event_id", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("client_id", LongType()),
+        StructField("sent_at", TimestampType()),
+        StructField("search", StringType()),
+        StructField("region", StringType()),
+    ]
+)
+
 REPORT_SCHEMA = StructType(
     [
         StructField("search", StringType()),

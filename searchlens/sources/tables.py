@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from searchlens.schemas import MESSAGE_TABLE_SCHEMA, SEARCH_HISTORY_SCHEMA, STATS_SCHEMAS
+from searchlens.schemas import (
+    MESSAGE_TABLE_SCHEMA,
+    SEARCH_HISTORY_SCHEMA,
+    SEARCH_SUBMISSIONS_SCHEMA,
+    STATS_SCHEMAS,
+)
 
 FILE_FORMATS = frozenset({"parquet", "orc", "json", "csv", "avro", "text"})
 
@@ -50,3 +55,8 @@ def read_stats(
 def read_history(spark: SparkSession, base_dir: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """The search box's raw submissions."""
     return read_table(spark, base_dir, "search_history", SEARCH_HISTORY_SCHEMA, fmt, options)
+
+
+def read_submissions(spark: SparkSession, base_dir: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """The search box's submissions as received, one row per delivery."""
+    return read_table(spark, base_dir, "search_submissions", SEARCH_SUBMISSIONS_SCHEMA, fmt, options)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from searchlens.schemas import MESSAGE_TABLE_SCHEMA
 
@@ -14,13 +15,15 @@ def read_message_stream(
     fmt: str = "parquet",
     options: dict | None = None,
     max_files_per_trigger: int | None = None,
+    schema: StructType = MESSAGE_TABLE_SCHEMA,
 ) -> DataFrame:
     """The search topic as a stream with the message table's columns.
 
     ``fmt="kafka"`` subscribes to a topic (``options`` carry
     ``kafka.bootstrap.servers``, ``subscribe``, ``startingOffsets`` and
     ``failOnDataLoss``); the broker's append time becomes ``ingest_ts``.
-    Any file format reads a folder of message files with a fixed schema.
+    Any file format reads a folder of message files with a fixed schema,
+    which ``schema`` replaces for a stream of other rows.
     """
     opts = dict(options or {})
     if fmt == "kafka":
@@ -35,7 +38,7 @@ def read_message_stream(
         # A file source watches a folder: watch the file's folder for its name.
         folder, name = source.rstrip("/").rsplit("/", 1)
         opts.setdefault("pathGlobFilter", name)
-    reader = spark.readStream.schema(MESSAGE_TABLE_SCHEMA).format(fmt).options(**opts)
+    reader = spark.readStream.schema(schema).format(fmt).options(**opts)
     return reader.load(folder)
 
 

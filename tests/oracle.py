@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("search_messages", "search_stats", "region_stats", "time_stats", "search_history")
+TABLES = ("search_messages", "search_stats", "region_stats", "time_stats", "search_history", "search_submissions")
 
 
 def duckdb_over(base_dir: str) -> duckdb.DuckDBPyConnection:
@@ -43,6 +44,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, base_dir: str) -> None:
 
 
 def _type_family(t) -> str:
+    if pa.types.is_list(t):
+        return f"list of {_type_family(t.value_type)}"
     text = str(t)
     if text.startswith("timestamp"):
         return "timestamp"

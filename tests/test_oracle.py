@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from searchlens.plans import history_jobs, message_jobs, store_jobs, stream_jobs
+from searchlens.plans import history_jobs, message_jobs, store_jobs, stream_jobs, submission_jobs
 from tests.oracle import assert_matches_sql
 
-MODULES = (message_jobs, store_jobs, history_jobs, stream_jobs)
+MODULES = (message_jobs, store_jobs, history_jobs, stream_jobs, submission_jobs)
 
 
 def _jobs_with_sql():
