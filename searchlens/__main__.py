@@ -15,10 +15,10 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from searchlens.plans import history_jobs, message_jobs, store_jobs, stream_jobs
+from searchlens.plans import history_jobs, message_jobs, store_jobs, stream_jobs, submission_jobs
 from searchlens.session import build_session
 
-JOB_MODULES = (message_jobs, store_jobs, history_jobs, stream_jobs)
+JOB_MODULES = (message_jobs, store_jobs, history_jobs, stream_jobs, submission_jobs)
 
 
 def jobs() -> dict[str, Callable]:
