@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DataType
 
+from searchlens.session import storage_root
+
 # The word splitting of the .tiktoken vocabularies.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -60,6 +62,12 @@ def each_value(make: Callable[[], Callable], result: DataType, arrow_type: pa.Da
     return apply
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """``frame`` stored in the session's shared checkpoint folder, so that lost executors cost no earlier step."""
+    storage_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def tokenizer_folder(path: str | None = None) -> str:
     """``path``, or the folder named by the environment variable TOKENIZER_DIR."""
     return path or os.environ["TOKENIZER_DIR"]
