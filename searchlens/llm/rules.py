@@ -16,10 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from searchlens.llm.texts import each_value, read_table, ship_package, without
 
 BUCKETS = 1 << 16
+# 8 MiB.
+FILTER_BITS = 1 << 26
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_SCORE = -0.15
@@ -78,39 +81,69 @@ def text_stats(text: bytes, log_ratios: np.ndarray) -> dict:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each task's n-gram counts, over all its texts and over the trusted ones: one row per bucket at most."""
-    counts = np.zeros((2, BUCKETS), np.int64)
+    """The n-gram counts of all texts of a task: one row per bucket at most."""
+    counts = np.zeros(BUCKETS, np.int64)
+    found, held = [], 0
     for batch in batches:
-        for text, trusted in zip(batch.column(0), batch.column(1)):
-            found = np.bincount(ngram_buckets(text.as_py().split()), minlength=BUCKETS)
-            counts[0] += found
-            if trusted.as_py():
-                counts[1] += found
-    used = np.flatnonzero(counts[0])
-    yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, counts[:, used])], ["bucket", "corpus", "target"])
+        for text in batch.column(0):
+            found.append(ngram_buckets(text.as_py().split()))
+            held += len(found[-1])
+            if held > 16 * BUCKETS:
+                counts += np.bincount(np.concatenate(found), minlength=BUCKETS)
+                found, held = [], 0
+    counts += np.bincount(np.concatenate([np.zeros(0, np.uint32), *found]), minlength=BUCKETS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
+
+
+def ngram_counts(texts: DataFrame) -> np.ndarray:
+    """How often each bucket's n-grams occur in the column ``text``, which has bytes."""
+    ship_package()
+    counts = np.zeros(BUCKETS)
+    counted = texts.select("text").mapInArrow(_count_ngrams, "bucket bigint, n bigint")
+    for row in counted.groupBy("bucket").agg(F.sum("n").alias("n")).collect():  # one row per bucket
+        counts[row.bucket] = row.n
+    return counts
+
+
+def possibly_in(ids: DataFrame, doc_id: Column) -> Column:
+    """Whether ``doc_id`` may be among the ``doc_id`` of ``ids``: always true where it is.
+
+    The ids are folded into a bitmap of ``FILTER_BITS`` bits, whatever their
+    number. With few ids, it turns almost all other documents away.
+    """
+
+    def slot(column: Column) -> Column:
+        return F.pmod(F.xxhash64(column.cast("string")), F.lit(FILTER_BITS))
+
+    at = slot(F.col("doc_id")) + 1  # bitmap buckets count from 1
+    bitmaps = ids.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")
+    )
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in bitmaps.collect():  # 4 KiB each, FILTER_BITS in all
+        start = (row.bucket - 1) * len(row.bits)
+        bits[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+
+    @arrow_udf("boolean")
+    def is_set(slots: pa.Array) -> pa.Array:
+        n = slots.to_numpy()
+        return pa.array((bits[n >> 3] >> (n & 7)) & 1 == 1)
+
+    return is_set(slot(doc_id))
 
 
 def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     """Per bucket, the log of its target share over its corpus share.
 
     The corpus counts cover every document, the target counts every one whose id
-    is in ``trusted_ids`` (column ``doc_id``). Without trusted texts all ratios
-    are 0.
+    is in ``trusted_ids`` (column ``doc_id``). Only texts that may be trusted are
+    moved to be matched with the ids. Without trusted texts all ratios are 0.
     """
     ids = trusted_ids.where("doc_id is not null").select("doc_id").distinct()
-    flagged = docs.where("text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-    flagged = flagged.join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
-    ship_package()
-    rows = (
-        flagged.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-        .mapInArrow(_count_ngrams, "bucket bigint, corpus bigint, target bigint")
-        .groupBy("bucket")
-        .agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
-        .collect()  # one row per bucket
-    )
-    counts = np.zeros((2, BUCKETS))
-    for row in rows:
-        counts[:, row.bucket] = row.corpus, row.target
+    texts = docs.where("text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
+    trusted = texts.where("doc_id is not null").where(possibly_in(ids, F.col("doc_id"))).join(ids, "doc_id")
+    counts = np.stack([ngram_counts(texts), ngram_counts(trusted)])
     if not counts[1].any():
         return np.zeros(BUCKETS)
     shares = (counts + 1) / (counts.sum(1, keepdims=True) + BUCKETS)

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from searchlens.llm import divergence, lines, spellings
+from searchlens.llm import divergence, lines, rules, spellings
 
 FOLD = str.maketrans(spellings.UPPER, spellings.LOWER)
 DOCS = "doc_id bigint, text string, lang string, source string"
@@ -178,8 +178,21 @@ def test_groups_of_made_up_words(spark):
     rng = random.Random(3)
     long = "abcdefghij" * 12
     words = {"aaaaa": 1, "aaaaaa": 2, "aaaaaaa": 4, "aaaaaaaa": 8, "aaaab": 3, "baaaa": 3, "éaaaa": 900, "x": 5}
-    words |= {long: 10, long[:-1]: 3, long[1:]: 5, "z" + long: 2, long[:60] + "z" + long[61:]: 4, long[:46]: 4, long[:47]: 9}
-    words |= {long[:48]: 1, long[:49]: 2, long[:48] + "z": 7, "q" * 5000: 2, "q" * 5001: 5, "q" * 2500 + "r" + "q" * 2500: 1}
+    words |= {long: 10, long[:-1]: 3, long[1:]: 5, "z" + long: 2, long[:60] + "z" + long[61:]: 4, long[:30]: 4, long[:31]: 9}
+    words |= {long[:32]: 1, long[:33]: 2, long[:32] + "z": 7, long[:31] + "y": 6, "q" * 5000: 2, "q" * 5001: 5, "q" * 2500 + "r" + "q" * 2500: 1}
     words |= {"".join(rng.choices("ab", k=rng.randint(1, 8))): rng.randint(1, 40) for _ in range(200)}
     frame = spark.createDataFrame(list(words.items()), "word string, n bigint")
     assert {tuple(r) for r in spellings.group_spellings(frame).collect()} == _expected_groups(words)
+
+
+def test_log_ratios_match_plain_counts(docs, spark):
+    """The target is exactly the trusted documents, repeated and unknown ids or not."""
+    trusted = [2, 3, 5, 2, None, 99999, *range(40, 400, 3)]
+    ratios = rules.fit_log_ratios(docs, spark.createDataFrame([(i,) for i in trusted], "doc_id int"))
+    counts = np.zeros((2, rules.BUCKETS))
+    for doc_id, text in docs.select("doc_id", "text").collect():
+        found = np.bincount(rules.ngram_buckets((text or "").encode().split()), minlength=rules.BUCKETS)
+        counts[0] += found
+        counts[1] += found * (doc_id is not None and doc_id in trusted)
+    share = (counts + 1) / (counts.sum(1, keepdims=True) + rules.BUCKETS)
+    assert np.allclose(ratios, np.log(share[1] / share[0]) if counts[1].any() else 0)
