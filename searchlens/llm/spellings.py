@@ -27,7 +27,7 @@ FACTOR = 2
 # One word in so many of a document loses a letter, chosen by its checksum.
 SLIP = 97
 # Words up to this length are in the trie; the levels of a walk are bounded by it.
-TRIE_CHARS = 48
+TRIE_CHARS = 32
 # Levels with so few different beginnings that their edges fit every task: at most 127, then 127 x 127.
 _SMALL_LEVELS = 2
 
@@ -154,12 +154,17 @@ def deletion_hashes(word: str) -> list[int]:
 def long_neighbours(words: DataFrame) -> DataFrame:
     """As :func:`trie_neighbours`, for words too long for a trie: they meet where the same letters are left."""
     hashes = each_value(lambda: deletion_hashes, "array<bigint>", pa.list_(pa.int64()))
-    keyed = words.select("word", F.length("word").alias("chars"), F.posexplode(hashes(F.col("word"))).alias("at", "hash"))
-    whole = keyed.where("at = 0").select(F.col("word").alias("near"), (F.col("chars") + 1).alias("chars"), "hash")
+    # The rows of each deletion carry a number, not the word.
+    words = words.select(F.xxhash64("word").alias("id"), "word")
+    keyed = words.select("id", F.length("word").alias("chars"), F.posexplode(hashes(F.col("word"))).alias("at", "hash"))
+    whole = keyed.where("at = 0").select(F.col("id").alias("near_id"), (F.col("chars") + 1).alias("chars"), "hash")
     cut = keyed.where("at > 0")
-    replaced = cut.join(cut.withColumnRenamed("word", "near"), ["chars", "at", "hash"]).where("word < near")
-    met = cut.join(whole, ["chars", "hash"]).select("word", "near").union(replaced.select("word", "near")).distinct()
-    return met.where(F.levenshtein("word", "near", 1) == 1)
+    replaced = cut.join(cut.withColumnRenamed("id", "near_id"), ["chars", "at", "hash"]).where("id < near_id")
+    met = cut.join(whole, ["chars", "hash"]).select("id", "near_id").union(replaced.select("id", "near_id")).distinct()
+    near = words.select(F.col("id").alias("near_id"), F.col("word").alias("near"))
+    return met.join(words, "id").join(near, "near_id").where(F.levenshtein("word", "near", 1) == 1).select(
+        F.least("word", "near").alias("word"), F.greatest("word", "near").alias("near")
+    )
 
 
 def _roots(forms: DataFrame, folder: str) -> DataFrame:
@@ -192,7 +197,8 @@ def group_spellings(words: DataFrame, factor: int = FACTOR) -> DataFrame:
     pairs = trie_neighbours(words.where(F.length("word") <= TRIE_CHARS), f"{folder}/trie")
     long = words.where(F.length("word") >= TRIE_CHARS)
     if not long.isEmpty():
-        pairs = pairs.union(long_neighbours(long)).distinct()
+        in_order = pairs.select(F.least("word", "near").alias("word"), F.greatest("word", "near").alias("near"))
+        pairs = in_order.union(long_neighbours(long)).distinct()
     both = pairs.union(pairs.select(F.col("near").alias("word"), F.col("word").alias("near")))
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
     near = (
