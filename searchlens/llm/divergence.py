@@ -29,11 +29,11 @@ SCALE = 1_000_000_000
 TOP_TERMS = 200
 
 # Characters that are split into terms at once, and different terms that a task counts before it hands them on.
-_SPLIT_CHARS = 1 << 24
-_COUNTED_TERMS = 1 << 19
+_SPLIT_CHARS = 1 << 22
+_COUNTED_TERMS = 1 << 18
 # Counts in a shard of terms, and shares that are compared at once.
-_SHARD_ROWS = 1 << 18
-_SHARES = 1 << 20
+_SHARD_ROWS = 1 << 17
+_SHARES = 1 << 18
 
 KEYS = ["lang", "source", "term"]
 COUNTS_DDL = "lang string, source string, term string, count bigint, docs bigint"
