@@ -25,8 +25,8 @@ from searchlens.llm.texts import checkpointed, each_value, read_table, ship_pack
 
 MIN_CHARS = 10
 # Lines in a shard, and hashes that one task looks up in a shard; a shard with more gets several copies.
-SHARD_LINES = 1 << 20
-SHARD_PROBES = 1 << 23
+SHARD_LINES = 1 << 14
+SHARD_PROBES = 1 << 20
 # Rows that a task holds before it hands them on.
 _ROWS = 1 << 16
 
