@@ -24,6 +24,10 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
 }
 _MEMBER_SCHEMA = StructType([StructField("v", StringType()), StructField(_MALFORMED, StringType())])
+# Whatever lies before a number outside strings, then the number. Matches follow each other without a gap.
+_BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Numbers that the parser may have written in another way. Other whole numbers stay as they are.
+_REWRITTEN_NUMBER = r'\A("-?Infinity"|-?Infinity|-?0|-?[0-9]+\.[0-9]+(E-?[0-9]+)?)\z'
 # JSON's insignificant white space.
 _JSON_SPACE = " \t\r\n"
 
@@ -32,17 +36,15 @@ def _parse_schema(fields: tuple[str, ...]) -> StructType:
     return StructType([StructField(name, StringType()) for name in fields] + [StructField(_MALFORMED, StringType())])
 
 
-def _as_written(value: Column, body: Column, name: str) -> Column:
-    """``value`` with a decimal number as the message has it; the parser would give 1.1 for 1.10 and 100.0 for 1e2.
+def _as_written(value: Column, text: Column, name: str) -> Column:
+    """``value`` with a number as the message has it; the parser would give 1.1 for 1.10, 100.0 for 1e2 and 0 for -0.
 
-    Such numbers are looked up in the message: the last one behind the field's
-    name that is as large. Text that merely looks like a number has none.
+    Where a value may be such a number, the field is read again from the message
+    with all its numbers put in quotes. A string reads the same both ways.
     """
-    written = F.regexp_extract_all(body, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    equal = F.filter(written, lambda text: text.try_cast("double") == value.try_cast("double"))
-    return F.when(
-        value.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"), F.coalesce(F.try_element_at(equal, F.lit(-1)), value)
-    ).otherwise(value)
+    quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+    again = F.from_json(quoted, StructType([StructField(name, StringType())]), _STRICT).getField(name)
+    return F.when(value.rlike(_REWRITTEN_NUMBER), again).otherwise(value)
 
 
 def with_decoded(messages: DataFrame, value_col: str = "value", fields: tuple[str, ...] = MESSAGE_FIELDS) -> DataFrame:

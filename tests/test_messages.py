@@ -306,3 +306,26 @@ def test_event_time_shapes(spark):
     half_past_two = int(datetime.datetime(2024, 1, 15, 14, 30, tzinfo=UTC).timestamp())
     want = [1705326600, None, half_past_two - 3 * 3600, half_past_two, half_past_two, None]
     assert [r.s for r in timed] == want
+
+
+@pytest.mark.parametrize(
+    "message, search",
+    [
+        ('{"search":"1.5","x":{"search":1.50}}', "1.5"),
+        ('{"search":1.10,"x":{"search":1.1}}', "1.10"),
+        ('{"\\u0073earch":1.10}', "1.10"),
+        ('{"search":1e400}', "1e400"),
+        ('{"search":-0}', "-0"),
+        ('{"search":-0.50e-3 , "a":"\\"1.0\\\\"}', "-0.50e-3"),
+        ('{"a":[1.0,{"b":"}"}],"search":1E+2}', "1E+2"),
+        ('{"search":1.10,"search":"2.0"}', "2.0"),
+        ('{"search":"Infinity"}', "Infinity"),
+        ('{"search":true}', "true"),
+        ('{"search":01.0}', None),
+        ('{"search":1.2.3}', None),
+        ('{"a":"' + 'x\\"' * 20000 + '","search":2.50}', "2.50"),
+    ],
+)
+def test_a_scalar_keeps_its_json_text(spark, message, search):
+    frame = spark.createDataFrame([(0, 0, message.encode())], "partition int, offset long, value binary")
+    assert messages.decode_messages(frame).first().search == search
