@@ -60,10 +60,11 @@ def word_counts(docs: DataFrame, min_chars: int = MIN_CHARS, min_count: int = MI
 
 
 def trie_edges(words: DataFrame) -> DataFrame:
-    """(level, node, letter, below, ends, only): from each beginning of a word to every letter behind it.
+    """(level, node, letter, below, ends, only, follow): from each beginning of a word to every letter behind it.
 
     ``below`` is the number of words behind the letter and ``only`` one of them;
-    ``ends`` is the word that the letter completes, if any.
+    ``ends`` is the word that the letter completes, if any, and ``follow`` has the
+    letters that come next.
     """
     level = F.explode(F.sequence(F.lit(0), F.length("word") - 1))
     return (
@@ -77,6 +78,7 @@ def trie_edges(words: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("below"),
             F.max(F.when(F.length("word") == F.col("level") + 1, F.col("word"))).alias("ends"),
             F.min("word").alias("only"),
+            F.array_join(F.collect_set(F.substring("word", F.col("level") + 2, F.lit(1))), "").alias("follow"),
         )
     )
 
@@ -100,25 +102,27 @@ def _step(frontier: DataFrame, edges: DataFrame, small: bool) -> DataFrame:
     unspent = (
         frontier.where("edits = 0")
         .join(edges, "node")
-        .select("word", "node", "letter", "below", "ends", "only", F.inline(F.filter(ways, lambda way: way.isNotNull())))
+        .select("word", "node", "letter", "below", "ends", "only", "follow", F.inline(F.filter(ways, lambda way: way.isNotNull())))
     )
     spent = (
         frontier.where("edits = 1")
         .withColumn("letter", own)
         .join(edges, ["node", "letter"])
-        .select("word", "node", "letter", "below", "ends", "only", (position + 1).alias("position"), "edits")
+        .select("word", "node", "letter", "below", "ends", "only", "follow", (position + 1).alias("position"), "edits")
     )
     length, node = F.length("word"), F.concat("node", "letter")
     rest = F.substring("word", position + 1, length)
     ended = F.when((position == length) & (F.col("edits") == 1) | (position == length - 1) & (F.col("edits") == 0), F.col("ends"))
     alone = F.when((F.col("edits") == 1) & (F.concat(node, rest) == F.col("only")), F.col("only"))
+    # A state without an edit left needs its next letter.
+    leads_on = (F.col("edits") == 0) | (F.instr(F.col("follow"), own) > 0)
     return unspent.union(spent).select(
         "word",
         "position",
         node.alias("node"),
         "edits",
         F.when((F.col("below") == 1) & (F.col("edits") == 1), alone).otherwise(ended).alias("near"),
-        ((F.col("below") > 1) & (position < length)).alias("open"),
+        ((F.col("below") > 1) & (position < length) & leads_on).alias("open"),
     ).where("open or near is not null")
 
 
