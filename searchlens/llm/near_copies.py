@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm.texts import each_value, read_table
+from searchlens.session import storage_root
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -150,6 +151,7 @@ def near_copy_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radiu
     ``doc_id``. Texts are read whole; null, empty and blank ones have fingerprint
     0 and are linked like any others. Repeated rows stay in one class.
     """
+    storage_root(docs.sparkSession)  # where checkpoints go
     make_print = each_value(lambda: lambda text: fingerprint(text, shingle_words), "bigint", pa.int64())
     rows = docs.select(
         "doc_id",
