@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import time
 
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from searchlens.llm import near_copies, pages, pseudonyms, shards, warc
@@ -196,3 +199,36 @@ def test_no_record_is_lost_where_files_are_split(spark, scratch_dir):
         assert warc.read_archives(spark, f"{scratch_dir}/archive").select("page_id").distinct().count() == 6000
     finally:
         spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize(
+    "inner, text",
+    [
+        ('<h2 id="search">Search here</h2>', "Search here"),
+        ('<section id="related-work">Earlier</section>', "Earlier"),
+        ('<p class="navy">Blue</p>', "Blue"),
+        ("<p title=it's>Its</p>", "Its"),
+        ('<p title="1>2">More</p>', "More"),
+        ('<div class="ad">Buy</div>', ""),
+        ('<div class="box share-buttons">Share</div>', ""),
+    ],
+)
+def test_an_article_keeps_text_whose_names_only_look_like_site_parts(inner, text):
+    page = f'<nav>Menu</nav><article><p>Start</p>{inner}</article><div class="navy">Other</div>'
+    assert pages.page_lines(page)["lines"] == ["Start", text][: 1 + bool(text)]
+
+
+@pytest.mark.parametrize("broken", ['<p class="a>x', "<a <b ", "<p a='x\" ", "<p =", "<!"])
+def test_long_broken_pages_take_little_time(broken):
+    start = time.perf_counter()
+    pages.page_lines(broken * (1_000_000 // len(broken)))
+    assert time.perf_counter() - start < 5
+
+
+def test_fingerprint_matches_a_plain_version():
+    for text in ("", " \n", "One", "one two three", "a b c d", "A b  c\td e f g a b c d é", "x y " * 50 + "z"):
+        words = text.encode().lower().split()
+        shingles = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert near_copies.fingerprint(text.encode()) % (1 << 64) == want
