@@ -142,7 +142,8 @@ def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     """
     ids = trusted_ids.where("doc_id is not null").select("doc_id").distinct()
     texts = docs.where("text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-    trusted = texts.where("doc_id is not null").where(possibly_in(ids, F.col("doc_id"))).join(ids, "doc_id")
+    # The ids grow with the corpus, so no task is sent all of them.
+    trusted = texts.where("doc_id is not null").where(possibly_in(ids, F.col("doc_id"))).join(ids.hint("merge"), "doc_id")
     counts = np.stack([ngram_counts(texts), ngram_counts(trusted)])
     if not counts[1].any():
         return np.zeros(BUCKETS)
