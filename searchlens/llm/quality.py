@@ -15,18 +15,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searchlens.llm.texts import each_value, read_table, without
+from searchlens.llm.texts import checkpointed, each_value, read_table, without
 
 # The longest stretch compressed at once, so that a long text is compared with
 # the dictionaries all the way and not with its own beginning.
 CHUNK_BYTES = 4096
 DICTIONARY_BYTES = 110 * 1024
-# Bounds of the labelled sample that the classifier is fitted on, per label.
+# Labelled documents of each quality that the classifier is fitted on, at most.
 SAMPLE_TEXTS = 3000
-SAMPLE_TEXT_CHARS = 4 * CHUNK_BYTES
 
 
 def chunks(text: bytes) -> list[bytes]:
@@ -94,30 +93,34 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> QualityModel:
     """Fit on at most ``sample_texts`` labelled documents of each quality, chosen by a hash of their id.
 
-    Of those documents at most ``SAMPLE_TEXT_CHARS`` characters each are read;
-    scoring always reads whole texts. Rows of ``labels`` without an id or a
-    quality are passed over. With one quality only, every score is that quality;
-    with none, every score is 1, so an unlabelled corpus stays whole.
+    Their texts are read whole. Every other one goes into the dictionaries; the
+    rest calibrate the score, and only their features leave the tasks. Rows of
+    ``labels`` without an id or a quality are passed over. With one quality only,
+    every score is that quality; with none, every score is 1, so an unlabelled
+    corpus stays whole.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
     order = [F.xxhash64(F.col("doc_id").cast("string")), F.col("doc_id")]
     chosen = [known.where(F.col("quality") == q).orderBy(*order).limit(sample_texts) for q in (0, 1)]
-    sample = (
+    place = F.row_number().over(Window.partitionBy("quality").orderBy(*order, "text"))
+    sample = checkpointed(
         docs.where("text is not null")
-        .select("doc_id", F.substring("text", 1, SAMPLE_TEXT_CHARS).alias("text"))
+        .select("doc_id", "text")
         .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
         .orderBy(*order, "text")
         .limit(2 * sample_texts)  # a repeated id could bring more
-        .select("quality", "text")
-        .collect()
+        .select("quality", F.col("text").cast("binary").alias("text"), place.alias("place"))
     )
-    texts = {q: [r.text.encode() for r in sample if r.quality == q] for q in (0, 1)}
-    if len(texts[0]) < 2 or len(texts[1]) < 2:
-        certain = -30.0 if texts[0] and not texts[1] else 30.0
+    counts = dict(sample.groupBy("quality").count().collect())
+    if min(counts.get(0, 0), counts.get(1, 0)) < 2:
+        certain = -30.0 if counts.get(0) and not counts.get(1) else 30.0
         return QualityModel(b"", b"", (certain, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0))
-    good, bad = _dictionary(texts[1][::2]), _dictionary(texts[0][::2])
-    rest = [(text, q) for q in (0, 1) for text in texts[q][1::2]]
-    weights = _calibrate(np.array([features(t, good, bad) for t, _ in rest]), np.array([float(q) for _, q in rest]))
+    learned = sample.where("place % 2 = 1").orderBy("place")
+    good, bad = (_dictionary([bytes(r.text) for r in learned.where(F.col("quality") == q).collect()]) for q in (1, 0))
+    measure = each_value(lambda: lambda text: features(text, good, bad), "array<double>", pa.list_(pa.float64()))
+    rest = sample.where("place % 2 = 0").select("quality", "place", measure("text").alias("x")).collect()
+    rest.sort(key=lambda r: (r.quality, r.place))
+    weights = _calibrate(np.array([r.x for r in rest]), np.array([float(r.quality) for r in rest]))
     return QualityModel(good, bad, tuple(map(float, weights)))
 
 
