@@ -9,33 +9,47 @@ values stay different. Everything runs as Spark expressions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm.texts import read_table, without
 
 ROUNDS = 8
-# The session setting that holds the secret key, and the key where it is unset.
+# The session setting that holds the secret key.
 KEY_SETTING = "spark.searchlens.pseudonyms.key"
-DEFAULT_KEY = "searchlens"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ISO_DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
-DAY_FIRST_DATE = r"(?<![\d./])(?:0[1-9]|[12]\d|3[01])([./])(?:0[1-9]|1[0-2])\1(?:19|20)\d\d(?![\d/])"
+DAY_FIRST_DATE = r"(?<![\d./])(?:0?[1-9]|[12]\d|3[01])(?:/(?:0?[1-9]|1[0-2])/|\.(?:0?[1-9]|1[0-2])\.)(?:19|20)\d\d(?![\d/]|\.\d)"
+# Month first only where the second number can't be a month.
+MONTH_FIRST_DATE = r"(?<![\d./])(?:0?[1-9]|1[0-2])/(?:1[3-9]|2\d|3[01])/(?:19|20)\d\d(?![\d/]|\.\d)"
 IP_ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)"
-SOCIAL_SECURITY = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
-PHONE = r"(?<![\d+(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\d)|(?<![\d+])\+\d{10,15}(?!\d)"
+SOCIAL_SECURITY = (
+    r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
+    r"|(?<![\d-])(?<!\d )(?!000|666|9)\d{3} (?!00)\d\d (?!0000)\d{4}(?! ?\d|-)"
+)
+PHONE = (
+    r"(?<![\d+(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\d)|(?<![\d+])\+\d{10,15}(?!\d)"
+    # A country code, or a leading 0, and groups of digits.
+    r"|(?<![\d+])\+(?=(?:\d[ .-]?){9,14}\d(?!\d))\d{1,3}(?:[ .-]\d{1,4}){2,5}(?!\d)"
+    r"|(?<![\d+(.-])(?<!\d )(?=(?:\d ?){9,10}\d(?! ?\d))0\d{2,4} \d{3,4} \d{3,4}"
+)
+DOTTED_CARD = r"(?<![\d.])\d{4}(?:\.\d{4}){3}(?!\d|\.\d)"
 # Digits in groups, of which some may be a card number; what another pattern matches is no part of them.
-_OTHER = "|".join([EMAIL, DAY_FIRST_DATE.replace("([./])", "[./]").replace(r"\1", "[./]"), ISO_DATE, IP_ADDRESS, SOCIAL_SECURITY, PHONE])
+_OTHER = "|".join([EMAIL, DAY_FIRST_DATE, MONTH_FIRST_DATE, ISO_DATE, IP_ADDRESS, SOCIAL_SECURITY, PHONE])
 CARD = rf"(?<![\d-])\d(?:\d|[ -](?!{_OTHER})\d){{12,}}+"
 # The most groups that a card number is written in, where other numbers stand beside it.
 CARD_GROUPS = 5
-# Dates before the patterns they could be part of; the one group of DAY_FIRST_DATE is group 1.
-ANY = "|".join([EMAIL, DAY_FIRST_DATE, ISO_DATE, IP_ADDRESS, SOCIAL_SECURITY, PHONE, CARD])
+# Dates before the patterns they could be part of.
+ANY = "|".join([EMAIL, DAY_FIRST_DATE, MONTH_FIRST_DATE, ISO_DATE, IP_ADDRESS, DOTTED_CARD, SOCIAL_SECURITY, PHONE, CARD])
 
 # 1900-01-01 to 2099-12-31 are 73,049 = 17 x 4,297 days.
 FIRST_DAY, DATE_SIDES = "1900-01-01", (17, 4297)
+# Turns after which a month-first date has found a day above 12: no key needs nearly as many.
+MONTH_FIRST_TURNS = 40
 
 
 def _noise(key: str, turn: Column, size: Column, value: Column) -> Column:
@@ -188,19 +202,27 @@ def _address(value: Column, key: str) -> Column:
     )
 
 
-def _date(value: Column, pattern: str, key: str) -> Column:
-    """Another day from 1900 to 2099 in the same notation; a day that no calendar has stays."""
+def _date(value: Column, pattern: str, key: str, month_first: bool = False) -> Column:
+    """Another day from 1900 to 2099 in the same notation; a day that no calendar has stays.
+
+    A month-first date is permuted until its day is above 12 again, so that it
+    can't be read as a day-first one.
+    """
     left, right = (F.lit(n).cast("long") for n in DATE_SIDES)
     first = F.lit(FIRST_DAY).cast("date")
-    day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), first)
-    new = _bind(
-        day,
-        lambda n: _bind(
-            permute(F.floor(n / right), n % right, left, right, key),
-            lambda m: F.date_format(F.date_add(first, (m["l"] * right + m["r"]).cast("int")), pattern),
-        ),
-    )
-    return F.coalesce(new, value)
+
+    def moved(n: Column) -> Column:
+        return _bind(permute(F.floor(n / right), n % right, left, right, key), lambda m: m["l"] * right + m["r"])
+
+    def on(n: Column) -> Column:
+        return F.date_add(first, n.cast("int"))
+
+    def again(n: Column, turn: Column) -> Column:
+        return F.when((turn > 1) & (F.dayofmonth(on(n)) > 12), n).otherwise(moved(n))
+
+    day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), first).cast("long")
+    turns = F.sequence(F.lit(1), F.lit(MONTH_FIRST_TURNS if month_first else 1))
+    return F.coalesce(F.date_format(on(F.aggregate(turns, day, again)), pattern), value)
 
 
 def _email(value: Column, key: str) -> Column:
@@ -246,11 +268,18 @@ def pseudonym(value: Column, key: str) -> Column:
     def whole(pattern: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
 
+    padded = F.length(value) == len("dd/MM/yyyy")
     new = (
         F.when(value.contains("@"), _email(value, key))
         .when(whole(ISO_DATE), _date(value, "yyyy-MM-dd", key))
-        .when(whole(DAY_FIRST_DATE), F.when(value.contains("/"), _date(value, "dd/MM/yyyy", key)).otherwise(_date(value, "dd.MM.yyyy", key)))
+        .when(whole(DAY_FIRST_DATE) & padded & value.contains("/"), _date(value, "dd/MM/yyyy", key))
+        .when(whole(DAY_FIRST_DATE) & padded, _date(value, "dd.MM.yyyy", key))
+        .when(whole(DAY_FIRST_DATE) & value.contains("/"), _date(value, "d/M/yyyy", key))
+        .when(whole(DAY_FIRST_DATE), _date(value, "d.M.yyyy", key))
+        .when(whole(MONTH_FIRST_DATE) & padded, _date(value, "MM/dd/yyyy", key, month_first=True))
+        .when(whole(MONTH_FIRST_DATE), _date(value, "M/d/yyyy", key, month_first=True))
         .when(whole(IP_ADDRESS), _address(value, key))
+        .when(whole(DOTTED_CARD), _card(value, key))
         .when(whole(SOCIAL_SECURITY), _last_digits(value, 9, key))
         .when(whole(PHONE), _last_digits(value, 10, key))
     )
@@ -287,8 +316,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def secret_key(spark: SparkSession) -> str:
-    """The key of the session setting :data:`KEY_SETTING`, or the default."""
-    return spark.conf.get(KEY_SETTING, DEFAULT_KEY)
+    """The key of the session setting :data:`KEY_SETTING`; where it is unset, the session gets a random one."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,9 @@ KNOWN = re.compile(
     r"|[_-]*(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}(?:[_/-]+(?:[A-Z]?[a-z]+|[A-Z]+)?[0-9]{0,4})+)"
 )
 
+# What a removed credential leaves behind; no pattern above matches it.
+MASK = "[removed]"
+
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
 SPANS_DDL = "array<struct<start:int,kind:int,end:int>>"
 
@@ -100,6 +103,13 @@ def scan_secrets(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return without(docs, "secrets").withColumn("secrets", secret_spans(docs["text"], tokenizer_dir))
 
 
+def mask_credentials(text: Column) -> Column:
+    """``text`` with :data:`MASK` in the place of what the three credential patterns find; the name before a value stays."""
+    named = r"""(?i)((?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)[A-Za-z0-9+/_.=-]{6,}"""
+    text = F.regexp_replace(text, named, f"$1{MASK}")
+    return F.regexp_replace(text, "AKIA[A-Z0-9]{16,}|[0-9a-f]{24,}", MASK)
+
+
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many secrets of each kind its whole text holds, and where.
 

@@ -121,6 +121,43 @@ def test_cards_beside_other_numbers_are_replaced(spark):
     assert "97.51.17.173" not in new[6][1] and "1985" not in new[7][1] and "5500000000000004" not in new[8][1]
 
 
+def test_other_notations_are_replaced_and_linked(spark):
+    # Invented personal data.
+    found = ["04/27/1985", "4/27/1985", "27/04/1985", "4/5/1985", "04/05/1985", "4.5.1985", "123 45 6789", "123-45-6789"]
+    found += ["4111.1111.1111.1111", "4111 1111 1111 1111", "020 7946 0958", "+44 20 7946 0958", "+1 415 555 0100", "415-555-0100"]
+    left = ["5 123 45 6789 7", "1.2.2003.4", "13/13/1985", "1234.1234.1234.1234", "000 12 3456", "0 12 345", "+1 2 3"]
+    docs = spark.createDataFrame(list(enumerate(f"<{text}>" for text in found + left)), DOCS)
+    rows = pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()
+    assert [r.replaced for r in rows] == [1] * len(found) + [0] * len(left)
+    new = {old: r.text[1:-1] for old, r in zip(found + left, rows)}
+    assert all(new[old] != old for old in found) and all(new[old] == old for old in left)
+
+    def digits(text: str) -> str:
+        return "".join(filter(str.isdigit, text))
+
+    for one, other in [("123 45 6789", "123-45-6789"), ("4111.1111.1111.1111", "4111 1111 1111 1111")]:
+        assert digits(new[one]) == digits(new[other])
+    for one, other in [("020 7946 0958", "+44 20 7946 0958"), ("+1 415 555 0100", "415-555-0100")]:
+        assert digits(new[one])[-10:] == digits(new[other])[-10:]
+    assert [int(n) for n in new["4/5/1985"].split("/")] == [int(n) for n in new["04/05/1985"].split("/")]
+
+
+def test_month_first_dates_stay_apart_from_day_first_ones(spark):
+    days = spark.range(3000).select(F.date_add(F.lit("1980-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    forms = [F.date_format("day", "dd/MM/yyyy"), F.when(F.dayofmonth("day") > 12, F.date_format("day", "MM/dd/yyyy"))]
+    texts = days.select(F.explode(F.array(*forms)).alias("text")).where("text is not null").distinct()
+    new = pseudonyms.pseudonymise(texts, "key")
+    assert new.select("text").distinct().count() == new.where("replaced = 1").count() == texts.count()
+
+
+def test_a_session_without_a_key_gets_a_random_one(spark):
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+    key = pseudonyms.secret_key(spark)
+    assert len(key) == 64 and key == pseudonyms.secret_key(spark)
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+    assert key != pseudonyms.secret_key(spark)
+
+
 def test_digit_permutation_is_one_to_one(spark):
     digits = spark.range(1000).select(F.format_string("%03d", "id").alias("d"))
     mixed = digits.select("d", pseudonyms.permute_digits(F.col("d"), "key").alias("m"))
