@@ -36,10 +36,16 @@ def _pairs_of_busy_clients(busy: DataFrame, limit: int) -> DataFrame:
     firsts = several.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= limit + 1)
     firsts = firsts.select(F.col("busy").alias("other"), F.col("search").alias("related"))
     lists = several.select("busy").distinct().select("busy", F.explode("busy").alias("client"))
+    # Lists that share two clients still share one when each is without its most common client.
+    common = lists.groupBy("client").agg(F.count(F.lit(1)).alias("n"))
+    by_count = F.sort_array(F.collect_list(F.struct("n", "client")))
+    ranked = lists.join(common, "client").groupBy("busy").agg(by_count.alias("ranked"))
+    rarer = ranked.select("busy", F.explode(F.slice("ranked", 1, F.size("ranked") - 1)["client"]).alias("client"))
     shared = (
-        lists.join(lists.withColumnRenamed("busy", "other"), "client")
-        .groupBy("busy", "other")
-        .agg(F.count(F.lit(1)).alias("clients"))
+        rarer.join(rarer.withColumnRenamed("busy", "other"), "client")
+        .select("busy", "other")
+        .distinct()
+        .withColumn("clients", F.size(F.array_intersect("busy", "other")))
         .where("clients > 1")
     )
     best = _ranked(shared.join(firsts, "other"), "busy", limit + 1).select("busy", "related", "clients")

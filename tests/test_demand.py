@@ -42,6 +42,15 @@ def test_related_searches_do_not_depend_on_how_busy_clients_are_counted(spark, m
     assert got == _related_brute_force(rows, 3)
 
 
+def test_a_client_with_every_term_relates_no_others(spark):
+    """Ten clients share pairs of terms; one more entered all of them."""
+    rows = [(f"c{i}", f"t{j}") for i in range(10) for j in (2 * i, 2 * i + 1)] + [("robot", f"t{j}") for j in range(20)]
+    history = spark.createDataFrame(rows, "client_id string, search string")
+    for many_terms in (1, 5):
+        got = {tuple(r) for r in related.related_searches(history, 3, many_terms).collect()}
+        assert got == {(f"t{j}", 1, f"t{j ^ 1}", 2) for j in range(20)}
+
+
 def test_related_searches_of_no_rows(spark):
     assert related.related_searches(spark.createDataFrame([], "client_id string, search string")).count() == 0
 
