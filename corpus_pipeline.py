@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm import bpe, decontaminate, near_copies, pseudonyms, quality
+from searchlens.llm.secrets import mask_credentials
 from searchlens.llm.texts import read_table
 from searchlens.session import job_folder
 
@@ -40,8 +41,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the place of personal data; ``n_chars`` follows the new text."""
+    """Put pseudonyms in the place of personal data and remove credentials; ``n_chars`` follows the new text."""
     new = pseudonyms.pseudonymise(_packed(docs), pseudonyms.secret_key(spark))
+    new = new.withColumn("text", mask_credentials(F.col("text")))
     row = F.col("_row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
