@@ -44,7 +44,9 @@ CARD = rf"(?<![\d-])\d(?:\d|[ -](?!{_OTHER})\d){{12,}}+"
 # The most groups that a card number is written in, where other numbers stand beside it.
 CARD_GROUPS = 5
 # Dates before the patterns they could be part of.
-ANY = "|".join([EMAIL, DAY_FIRST_DATE, MONTH_FIRST_DATE, ISO_DATE, IP_ADDRESS, DOTTED_CARD, SOCIAL_SECURITY, PHONE, CARD])
+_NUMBERS = "|".join([DAY_FIRST_DATE, MONTH_FIRST_DATE, ISO_DATE, IP_ADDRESS, DOTTED_CARD, SOCIAL_SECURITY, PHONE, CARD])
+# Most characters begin no number, so one look at them spares all these patterns.
+ANY = rf"{EMAIL}|(?=[\d+(])(?:{_NUMBERS})"
 
 # 1900-01-01 to 2099-12-31 are 73,049 = 17 x 4,297 days.
 FIRST_DAY, DATE_SIDES = "1900-01-01", (17, 4297)
