@@ -69,3 +69,11 @@ def test_every_stage_but_the_last_returns_the_columns_it_was_given(spark, scratc
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).schema.names == docs.columns
+
+
+def test_credentials_are_removed_with_personal_data(spark):
+    # Invented credentials and card number.
+    docs = spark.createDataFrame([(1, "password=hunter22 4111111111111111", "en", None, 34), (2, None, None, None, None)], DOCS)
+    first, second = corpus_pipeline.replace_personal_data(spark, docs, "").orderBy("doc_id").collect()
+    assert first.text.startswith("password=[removed] ") and "4111111111111111" not in first.text
+    assert first.n_chars == len(first.text) and second.text is None
