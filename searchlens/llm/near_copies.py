@@ -9,8 +9,6 @@ meets in the bucket of some mask. Linked fingerprints form classes.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -144,6 +142,11 @@ def _text_hash(text: Column) -> Column:
     return F.xxhash64(F.lit(7), text)
 
 
+def _id_hash(doc_id: Column) -> Column:
+    """A key that is never null, so that it can be joined and grouped by alike."""
+    return F.xxhash64(doc_id.isNull(), doc_id)
+
+
 def near_copy_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """(doc_id, text_hash, fingerprint, root, component_id), one row for each row of ``docs``.
 
@@ -184,11 +187,15 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius
         near_copy_classes(docs, shingle_words, radius)
         .groupBy("root")
         .agg(F.min(F.struct("doc_id", "text_hash")).alias("one"))
-        .select(F.col("one.doc_id").alias("_class_id"), F.col("one.text_hash").alias("_class_hash"))
+        .select(_id_hash(F.col("one.doc_id")).alias("_class_id"), F.col("one.text_hash").alias("_class_hash"))
+    )
+    keyed = docs.select(
+        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row"),
+        _id_hash(docs["doc_id"]).alias("_class_id"),
+        _text_hash(docs["text"]).alias("_class_hash"),
     )
-    same = [docs["doc_id"].eqNullSafe(kept["_class_id"]), _text_hash(docs["text"]) == kept["_class_hash"]]
-    # An exactly repeated row matches as often as it occurs.
-    return docs.join(kept, reduce(Column.__and__, same)).dropDuplicates(["_class_id", "_class_hash"]).select(docs.columns)
+    # An exactly repeated row matches as often as it occurs. Both steps need the same partitioning, so texts move once.
+    return keyed.join(kept, ["_class_id", "_class_hash"]).dropDuplicates(["_class_id", "_class_hash"]).select("_row.*")
 
 
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
