next_searches: carry over only visits near midnight, rank candidates after one shuffle

Symptom: next_searches wrote 129 MB and read 193 MB of shuffle data for 0.02 GB of submissions (642,604 rows).
Evidence: Every client's day was summarised and shuffled to see whether a visit went on over midnight (485,714 rows, 20 MB), searches carried their time and text twice into the ordering by day (28 MB), and candidates were shuffled by pair of terms and then again by term.
Fix: Only searches less than a gap from midnight are summarised, the ordering shuffles each column once, and common terms that repeat a seen one are dropped in the order that ranks them, so candidates move once.
Effect: at 1 GB of input CPU 454 -> 406 s, shuffle 1.15 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 1232 -> 972 s, shuffle 6.31 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 453 -> 386 MB; with hot keys, at 1 GB of input CPU 442 -> 400 s, shuffle 1.09 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 172 -> 206 MB.

@@ -20,6 +20,7 @@ from searchlens.functions.time import date_utc
 from searchlens.operators.rankings import check_limit
 
 GAP_MINUTES = 30
+DAY_MICROS = 24 * 3600 * 1_000_000
 # Unicode white space between the words of a term.
 WORD_SPACE = r"[\x{0009}-\x{000D}\x{0085}\p{Z}]+"
 
@@ -50,39 +51,42 @@ def with_visits(searches: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFram
     if gap_minutes < 1:
         raise ValueError("gap_minutes must be at least 1")
     in_day = Window.partitionBy("client_id", "day").orderBy("received_at", "event_id")
-    last = F.col("last")
+    received_at, last = F.col("received_at"), F.col("last")
     rows = (
-        searches.withColumn("day", date_utc(F.col("received_at")))
-        .withColumn("last", F.lag(F.struct("received_at", "search")).over(in_day))
-        .withColumn("new", F.when(_away(F.col("received_at"), last["received_at"], gap_minutes), F.col("received_at")))
+        searches.withColumn("day", date_utc(received_at))
+        .where("client_id is not null and day is not null")
+        .withColumn("last", F.struct(*[F.lag(c).over(in_day).alias(c) for c in ("received_at", "search")]))
+        .withColumn("new", F.when(_away(received_at, last["received_at"], gap_minutes), received_at))
         .withColumn("begun", F.last("new", ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("first_at", F.first("received_at").over(in_day))
     )
 
+    # A visit goes on over midnight only between searches less than a gap away from it.
+    gap, time_of_day = gap_minutes * 60_000_000, F.pmod(F.unix_micros(received_at), F.lit(DAY_MICROS))
     by_day = Window.partitionBy("client_id").orderBy("day")
-    days = rows.groupBy("client_id", "day").agg(
-        F.min("received_at").alias("first_at"),
-        F.max(F.struct("received_at", "event_id", "search")).alias("end"),
-        F.max("new").alias("newest"),
-    )
-    eve = F.lag("end").over(by_day)
-    first_at = F.col("first_at")
-    opens = F.coalesce(_away(first_at, F.col("eve.received_at"), gap_minutes), F.lit(True))
-    days = (
-        days.withColumn("eve", eve)
-        .withColumn("fresh", F.when(opens, first_at))
-        .withColumn("newest", F.coalesce("newest", "fresh"))
-        .withColumn("open", F.last("newest", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
-        .select(
-            "client_id",
-            "day",
-            F.coalesce("fresh", "open").alias("carried"),
-            F.when(F.col("fresh").isNull(), F.col("eve.search")).alias("eve"),
+    eve = F.col("eve")
+    opens = F.coalesce(_away(F.col("earliest"), eve["received_at"], gap_minutes), F.lit(True))
+    carried_over = (
+        rows.where((time_of_day < gap) | (time_of_day > DAY_MICROS - gap))
+        .groupBy("client_id", "day")
+        .agg(
+            F.min("received_at").alias("earliest"),
+            F.max(F.struct("received_at", "event_id", "search")).alias("end"),
+            F.min("first_at").alias("first_at"),
+            F.max("begun").alias("newest"),
         )
+        .withColumn("eve", F.lag("end").over(by_day))
+        .withColumn("opens", opens)
+        .withColumn("newest", F.coalesce("newest", F.when(F.col("opens"), F.col("first_at"))))
+        .withColumn("open", F.last("newest", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+        .where("not opens")
+        .select("client_id", "day", F.col("open").alias("carried"), eve["search"].alias("eve"))
     )
-    before = F.when(last.isNull(), F.col("eve")).when(F.col("new").isNull(), last["search"])
-    return rows.join(days, ["client_id", "day"]).select(
+    before = F.when(last["received_at"].isNull(), eve).when(F.col("new").isNull(), last["search"])
+    # The searches lie in this order already. One kind of join also lets queries that use the visits twice share them.
+    return rows.join(carried_over.hint("merge"), ["client_id", "day"], "left").select(
         *[F.col(f"`{c}`") for c in searches.columns],
-        F.coalesce("begun", "carried").alias("started_at"),
+        F.coalesce("begun", "carried", "first_at").alias("started_at"),
         before.alias("before"),
     )
 
@@ -172,18 +176,18 @@ def next_searches(
         .select("search", "next", F.lit(0).cast("long").alias("steps"), "reaching")
         .where("next != search")
     )
-    candidates = seen.union(unseen).groupBy("search", "next").agg(
-        F.max("steps").alias("steps"), F.max("reaching").alias("reaching")
-    )
     # Whole numbers, so that equal probabilities are equal exactly.
     likelihood = F.col("steps").cast("decimal(19,0)") * total + F.col("reaching") * F.lit(weight)
     order = Window.partitionBy("search").orderBy(F.desc("likelihood"), "next")
-    ranked = (
-        candidates.withColumn("likelihood", likelihood)
-        .where("likelihood > 0")
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= limit)
-    )
+
+    def likeliest(candidates: DataFrame, most: int) -> DataFrame:
+        return candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+
+    # A common term that was also seen comes twice, without its steps right behind or further down. As ``common``
+    # has limit + 1 terms, the first 2 * limit + 1 rows hold the answer, and tasks send no more of a term.
+    listed = likeliest(seen.union(unseen).withColumn("likelihood", likelihood).where("likelihood > 0"), 2 * limit + 1)
+    ahead = F.collect_list("next").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = likeliest(listed.withColumn("ahead", ahead).where(~F.array_contains("ahead", F.col("next"))), limit)
     share = F.col("reaching") / total
     probability = (F.col("steps") + weight * share) / (F.coalesce("leaving", F.lit(0)) + weight)
     return ranked.join(leaving, "search", "left").select(

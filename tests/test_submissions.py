@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime
+import re
 from collections import Counter
 from itertools import combinations
+from random import Random
 
 import pytest
 
@@ -84,6 +86,28 @@ def test_a_client_that_never_rests_has_one_visit(spark):
     assert visit.started_at.timestamp() == START.timestamp()
 
 
+@pytest.mark.parametrize("gap", [1, 30, 800, 1440, 4000])
+def test_visits_match_a_walk_through_each_client(spark, gap):
+    random = Random(gap)
+    rows = [(random.randrange(6), random.randrange(12_000), f"t{random.randrange(9)}") for _ in range(900)]
+    rows += [(9, 60 * day + minute, "x") for day in range(0, 100, 12) for minute in (-gap, 0, 1, gap)]
+    want, last = set(), {}
+    for i, (client, minute, term) in sorted(enumerate(rows), key=lambda row: (row[1][1], row[0])):
+        before_at, began, before = last.get(client, (None, None, None))
+        if before_at is None or minute - before_at >= gap:
+            began, before = minute, None
+        want.add((i, began, before))
+        last[client] = (minute, began, term)
+    found = visits.with_visits(_searches(spark, rows), gap).collect()
+    assert {(r.event_id, round((r.started_at.timestamp() - START.timestamp()) / 60), r.before) for r in found} == want
+
+
+def test_searches_without_client_or_time_belong_to_no_visit(spark):
+    rows = [(1, 7, START, "a"), (2, None, START, "b"), (3, 7, None, "c"), (4, 7, START + datetime.timedelta(minutes=5), "d")]
+    found = visits.with_visits(spark.createDataFrame(rows, SEARCHES)).collect()
+    assert {(r.event_id, r.before) for r in found} == {(1, None), (4, "a")}
+
+
 def test_paths_match_an_enumeration(spark):
     made = ["abc", "abcb", "acb", "ab", "ba", "aab", "c", "c", "cab", "aa"]
     rows = [(client, minute, term) for client, visit in enumerate(made) for minute, term in enumerate(visit)]
@@ -113,6 +137,32 @@ def test_a_term_without_steps_leans_on_the_common_ones(spark):
     assert got["b", 1] == ("c", 1, round((1 + 5 / 3) / 6, 6)) and ("b", 2) not in got
 
 
+@pytest.mark.parametrize("limit, weight", [(1, 5), (3, 0), (3, 5), (20, 2)])
+def test_next_searches_match_a_ranking_of_all_pairs(spark, limit, weight):
+    random = Random(limit)
+    rows = [(client, minute, f"t{int(random.triangular(0, 12, 0))}") for client in range(40) for minute in range(4)]
+    rows += [(100, 0, "lone")]
+    steps = Counter((a[2], b[2]) for a, b in zip(rows, rows[1:]) if a[0] == b[0] and a[2] != b[2])
+    reaching, leaving, total = Counter(), Counter(), steps.total()
+    for (a, b), n in steps.items():
+        reaching[b] += n
+        leaving[a] += n
+    want = set()
+    for a in {term for _, _, term in rows}:
+        scored = sorted((-(steps[a, b] * total + weight * reaching[b]), b) for b in reaching if b != a)
+        for rank, (score, b) in enumerate([pair for pair in scored if pair[0]][:limit], 1):
+            want.add((a, rank, b, steps[a, b], round(-score / total / (leaving[a] + weight), 9)))
+    found = visits.next_searches(_searches(spark, rows), limit, weight).collect()
+    assert {(r.search, r.rank, r.next, r.steps, round(r.probability, 9)) for r in found} == want
+
+
+def test_next_searches_rank_all_candidates_after_one_shuffle_by_term(spark):
+    plan = visits.next_searches(_searches(spark, [(1, 0, "a"), (1, 1, "b")]))._jdf.queryExecution().executedPlan().toString()
+    above = plan.split("Union")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(search#\d+, \d+\)", above)) == 1
+    assert not re.search(r"hashpartitioning\(search#\d+, next#", above)
+
+
 @pytest.mark.parametrize("wrong", [{"gap_minutes": 0}, {"weight": -1}, {"limit": 0}])
 def test_wrong_parameters_are_refused(spark, wrong):
     with pytest.raises(ValueError):
