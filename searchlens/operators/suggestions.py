spelling_corrections: find longer near terms by equal parts instead of every deletion

Symptom: spelling_corrections wrote 204 MB of shuffle data for 0.02 GB of submissions (642,604 rows).
Evidence: 168 MB of it was the index of all terms: 11,926,390 rows for 119,114 rows of partial term counts read, since two deletions in the first 20 characters can be made in up to 211 ways.
Fix: Terms of over 8 characters meet by the parts that two edits leave equal. A rare term has 21 such rows; the popular ones, which are fewer, cover the shifts. The distance of whole terms still decides.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 465 -> 307 s, shuffle 1.89 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 382 -> 189 MB; at 6 GB of input CPU 1804 -> 785 s, shuffle 7.36 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 41 -> 10 s, peak JVM execution memory of a task 386 -> 419 MB; with hot keys, at 1 GB of input CPU 433 -> 295 s, shuffle 1.67 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 377 -> 189 MB.

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.operators.rankings import check_limit
 
-# Characters of a term that its deletions are made from. Two terms within k
-# edits of each other have beginnings of this length that k deletions in each
-# make equal, so a bounded number of deletions finds every pair.
-INDEXED_CHARS = 20
+# Two terms within k edits of each other become equal by deleting up to k characters in each, but the ways to do so
+# grow with a power of the length. Only terms of up to this length are found like that, longer ones by equal parts.
+SHORT_CHARS = 8
 
 
 def term_counts(searches: DataFrame) -> DataFrame:
@@ -19,18 +20,58 @@ def term_counts(searches: DataFrame) -> DataFrame:
 
 
 def _deletions(term: Column, edits: int) -> Column:
-    """The beginning of ``term`` with up to ``edits`` characters deleted, in every way."""
+    """``term`` with up to ``edits`` characters deleted, in every way."""
 
     def without_one(text: Column) -> Column:
         places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
         return F.transform(places, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
 
-    found = F.array(F.substring(term, 1, INDEXED_CHARS))
+    found = F.array(term)
     for _ in range(edits):
         found = F.array_distinct(F.concat(found, F.flatten(F.transform(found, without_one))))
     return found
 
 
+def _parts(term: Column, edits: int, popular: bool) -> Column:
+    """Hashes of a longer term without ``edits`` of its ``edits + 5`` equal parts, for every choice of parts.
+
+    Edits touch at most ``edits`` parts; a near term has the others too, only
+    moved. A rare term is cut by its own length. A popular one is cut like each
+    rare term that may be near: there, the parts left out are longer or shorter
+    by up to ``edits`` characters in all.
+    """
+    parts = edits + 5
+    growths = product(range(-edits, edits + 1), repeat=edits) if popular else [(0,) * edits]
+    # Each way: by how much the term is longer than the rare one, the parts to leave out, and how much each has grown.
+    ways = [
+        [sum(growth), *left_out, *growth]
+        for growth in growths
+        if sum(map(abs, growth)) <= edits
+        for left_out in combinations(range(parts), edits)
+    ]
+
+    def rest(way: Column) -> Column:
+        length = F.length(term) - way[0]
+        left_out = [way[i + 1] for i in range(edits)]
+        kept, begin, moved = [], F.lit(0), F.lit(0)
+        for i, part in enumerate(left_out):
+            end = F.floor(part * length / parts).cast("int") + moved
+            kept.append(F.substring(term, begin + 1, end - begin))
+            moved = moved + way[i + 1 + edits]
+            begin = F.floor((part + 1) * length / parts).cast("int") + moved
+        return F.xxhash64(length, *left_out, *kept, F.substring(term, begin + 1, F.length(term)))
+
+    return F.transform(F.filter(F.lit(ways), lambda way: F.length(term) - way[0] > SHORT_CHARS), rest)
+
+
+def index_keys(term: Column, edits: int, popular: bool) -> Column:
+    """Numbers of which a rare and a popular term share at least one when they are within ``edits`` edits."""
+    longest = SHORT_CHARS + edits * popular
+    deletions = F.transform(_deletions(term, edits), lambda text: F.xxhash64(text))
+    short = F.when(F.length(term) <= longest, deletions).otherwise(F.array().cast("array<bigint>"))
+    return F.concat(short, _parts(term, edits, popular))
+
+
 def spelling_corrections(terms: DataFrame, edits: int = 2, factor: int = 10) -> DataFrame:
     """For each term, the term within ``edits`` edits that is at least ``factor`` times as popular and was probably meant.
 
@@ -41,16 +82,17 @@ def spelling_corrections(terms: DataFrame, edits: int = 2, factor: int = 10) ->
     if edits < 0 or factor <= 1:
         raise ValueError("edits must not be negative and factor must be above 1")
 
-    def indexed(side: DataFrame) -> DataFrame:
-        return side.withColumn("key", F.explode(_deletions(F.col("search"), edits))).withColumn("key", F.xxhash64("key"))
+    def indexed(side: DataFrame, popular: bool) -> DataFrame:
+        return side.withColumn("key", F.explode(index_keys(F.col("search"), edits, popular)))
 
-    popular = indexed(terms.where(F.col("count") >= factor)).select(
+    favourites = indexed(terms.where(F.col("count") >= factor), popular=True).select(
         "key", F.col("search").alias("correction"), F.col("count").alias("correction_count")
     )
     near_length = F.abs(F.length("search") - F.length("correction")) <= edits
-    met = indexed(terms).join(popular, "key").where((F.col("correction_count") >= factor * F.col("count")) & near_length)
+    far_more = F.col("correction_count") >= factor * F.col("count")
+    met = indexed(terms, popular=False).join(favourites, "key").where(far_more & near_length)
     distance = F.levenshtein("search", "correction", edits)
-    # A pair may meet in several deletions; the best one is the same.
+    # A pair may meet by several keys; the best one is the same.
     best = F.min(F.struct("distance", (-F.col("correction_count")).alias("less"), "correction")).alias("best")
     return (
         met.withColumn("distance", distance)

@@ -9,6 +9,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from searchlens.operators import suggestions, visits
 from searchlens.plans import submission_jobs
@@ -63,6 +64,25 @@ def test_corrections_of_made_up_terms(spark, edits):
     assert got == _corrections(counts, edits, 10)
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_corrections_around_the_length_where_the_index_changes(spark, edits):
+    random = Random(edits)
+    counts = {"".join(random.choices("abcd", k=random.randrange(5, 15))): random.choice([1, 2, 30]) for _ in range(500)}
+    for term in list(counts)[:150]:  # near ones: a few characters deleted, inserted or replaced
+        for _ in range(edits):
+            i = random.randrange(len(term))
+            term = term[:i] + random.choice(["", "a", "bc"]) + term[i + random.randrange(2):]
+        counts.setdefault(term, 300)
+    terms = spark.createDataFrame(list(counts.items()), "search string, count bigint")
+    assert {tuple(r) for r in suggestions.spelling_corrections(terms, edits).collect()} == _corrections(counts, edits, 10)
+
+
+def test_long_terms_have_few_rows_in_the_index(spark):
+    terms = spark.createDataFrame([("a long and rarely searched term", 1), (None, 1), ("", 1)], "search string, count bigint")
+    sizes = terms.select(F.size(suggestions.index_keys(F.col("search"), 2, popular=False))).collect()
+    assert [r[0] for r in sizes] == [21, 0, 1]
+
+
 def test_a_visit_goes_on_over_midnight_and_ends_after_the_gap(spark):
     rows = [(1, 0, "kazak"), (1, 29, "mavi kazak"), (1, 58, "mavi kazak"), (1, 87, "kazak mavi yün"), (1, 117, "priz")]
     rows += [(2, 59, "a"), (2, 60, "a b"), (2, 3000, "a b c"), (3, 1500, "a b"), (3, 1500, "b a  c")]
